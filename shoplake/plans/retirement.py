@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import as_date
 from shoplake.operators import rules as R
 from shoplake.operators.metrics import DEFAULT_AS_OF
-from shoplake.session import job_folder, warehouse_folder
-from shoplake.sinks.tables import append_new_keys, overwrite_partitions
+from shoplake.session import job_folder, shared_folder, warehouse_folder
+from shoplake.sinks.tables import append_new_keys, overwrite_partitions, read_or_none
 from shoplake.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,6 +88,7 @@ def daily_rule_batch(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF, a
     The run's rows are checkpointed once (to the session's shared checkpoint folder)
     so the append and the returned frame do not recompute the rules.
     """
+    shared_folder(spark)
     rows = rule_batch(Warehouse(spark, root), changed_on, as_of).checkpoint(eager=True)
     rows.write.mode("append").parquet(results or f"{warehouse_folder(spark)}/retirements")
     return rows
@@ -121,9 +122,11 @@ def retirement_backfill(spark: SparkSession, root: str, start=_dt.date(2021, 8,
         overwrite_partitions(out, target, ["run_day"])
         days.append(day)
         day += _dt.timedelta(days=1)
-    stored = spark.read.parquet(target)
-    return (stored.where(F.col("run_day").isin(days))
-            .select(F.col("run_day").cast("date").alias("run_day"), "id", "article_number"))
+    schema = "id string, article_number string, run_day date"
+    stored = read_or_none(spark, target, spark.createDataFrame([], schema))
+    if stored is None:
+        return spark.createDataFrame([], "run_day date, id string, article_number string")
+    return stored.where(F.col("run_day").isin(days)).select("run_day", "id", "article_number")
 
 
 def rule_sku_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -34,16 +34,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shopl
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged tables.
 
-    Taken from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory); a job never falls back to a machine-local temporary folder.
+    Taken from the session: the context's checkpoint directory or
+    ``spark.checkpoint.dir``. Only when neither is set does it fall back to a
+    ``_checkpoints`` folder under the warehouse folder (itself a shared location on
+    a cluster), which it then registers as the checkpoint directory so
+    ``DataFrame.checkpoint`` works. It never picks a machine-local temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach")
+        if not folder:
+            folder = f"{warehouse_folder(spark)}/_checkpoints"
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir() or folder
     return folder.rstrip("/")
 
 

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.session import shared_folder
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` and return a reader over the stored rows."""
@@ -21,11 +23,10 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    return df.sparkSession.read.parquet(path)
 
 
 def append_new_keys(df: DataFrame, path: str, key: list[str]) -> DataFrame:
@@ -41,6 +42,7 @@ def append_new_keys(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     if stored is not None:
         fresh = fresh.join(stored.select(*key), key, "left_anti")
         # Materialize before writing into the folder the anti-join reads.
+        shared_folder(spark)
         fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
