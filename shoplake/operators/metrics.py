@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.dates import date_literal, day_of, months_back, ts_literal
-from shoplake.operators.versions import current_state, earliest_version, latest_version
+from shoplake.operators.versions import current_state, earliest_version, latest_version, versions_per_window
 from shoplake.sources.tables import Warehouse
 
 DEFAULT_STATUSES = ("PAID", "SHIPPED", "DELIVERED")
@@ -30,15 +30,35 @@ PURCHASE_ORDER_FEE = decimal.Decimal("2.2")
 
 
 def current_orders(wh: Warehouse) -> DataFrame:
-    return latest_version(wh.table("customer_order_log"))
+    return wh.derived("customer_orders_current", lambda: latest_version(wh.table("customer_order_log")))
 
 
 def current_lines(wh: Warehouse) -> DataFrame:
-    return latest_version(wh.table("order_item_log"))
+    return wh.derived("order_items_current", lambda: latest_version(wh.table("order_item_log")))
 
 
 def original_shares(wh: Warehouse) -> DataFrame:
-    return current_state(wh.table("bonus_point_log"), "bonus_point_log")
+    return wh.derived("bonus_points_earliest",
+                      lambda: current_state(wh.table("bonus_point_log"), "bonus_point_log"))
+
+
+def window_versions(wh: Warehouse, table: str, as_of, months: int, newest: bool = True) -> DataFrame:
+    """Version of each id chosen among the rows of ``table`` loaded since the cutoff.
+
+    When the warehouse handle lists the windows a job needs (``wh.window_months``),
+    the versions of all of them come from one shared pass and are filtered here.
+    """
+    if months in wh.window_months:
+        spans = tuple(sorted(set(wh.window_months)))
+        every = wh.derived(("windows", table, str(as_of), spans, newest), lambda: versions_per_window(
+            wh.table(table), {m: months_back(as_of, m) for m in spans}, newest=newest,
+            label="window_months"))
+        return every.where(F.col("window_months") == F.lit(months)).drop("window_months")
+
+    def build():
+        recent = wh.table(table).where(F.col("dt") >= months_back(as_of, months))
+        return latest_version(recent) if newest else earliest_version(recent)
+    return wh.derived(("window", table, str(as_of), int(months), newest), build)
 
 
 def window_orders(wh: Warehouse, statuses: Sequence[str], as_of, months: int,
@@ -48,16 +68,14 @@ def window_orders(wh: Warehouse, statuses: Sequence[str], as_of, months: int,
     The ``dt`` filter comes first, then the version choice, then the status test:
     an order paid and later cancelled is judged by its cancelled version.
     """
-    recent = wh.table("customer_order_log").where(F.col("dt") >= months_back(as_of, months))
-    chosen = latest_version(recent) if newest else earliest_version(recent)
+    chosen = window_versions(wh, "customer_order_log", as_of, months, newest)
     return (chosen.where(F.col("order_status").isin(list(statuses)))
             .select(F.col("id").alias("customer_order_id")))
 
 
 def window_lines(wh: Warehouse, statuses: Sequence[str], as_of, months: int) -> DataFrame:
     """Newest versions, among rows loaded since the cutoff, of lines of kept orders."""
-    recent = wh.table("order_item_log").where(F.col("dt") >= months_back(as_of, months))
-    lines = latest_version(recent)
+    lines = window_versions(wh, "order_item_log", as_of, months)
     return lines.join(window_orders(wh, statuses, as_of, months), "customer_order_id", "left_semi")
 
 
@@ -101,10 +119,11 @@ def sold_lines(wh: Warehouse, statuses: Sequence[str] | None = None) -> DataFram
 
 def sku_last_order(wh: Warehouse) -> DataFrame:
     """Last calendar day each SKU was ordered, any status, all history."""
-    return (sold_lines(wh)
-            .where(F.col("article_number").isNotNull() & F.col("order_day").isNotNull())
-            .groupBy("article_number")
-            .agg(F.max("order_day").alias("order_date_last")))
+    return wh.derived("sku_last_order", lambda: (
+        sold_lines(wh)
+        .where(F.col("article_number").isNotNull() & F.col("order_day").isNotNull())
+        .groupBy("article_number")
+        .agg(F.max("order_day").alias("order_date_last"))))
 
 
 def anchored(facts: DataFrame, last_order: DataFrame, day_col: str, months: int) -> DataFrame:
@@ -137,10 +156,10 @@ def purchase_order_cost(wh: Warehouse, months: int = 3, fee: decimal.Decimal = P
                         last_order: DataFrame | None = None) -> DataFrame:
     """Distinct purchase orders placed in the ``months`` up to each SKU's last sale, times a fee."""
     last_order = sku_last_order(wh) if last_order is None else last_order
-    lines = (latest_version(wh.table("purchase_item_log"))
+    lines = (wh.derived("purchase_items_current", lambda: latest_version(wh.table("purchase_item_log")))
              .where(F.col("article_number").isNotNull() & F.col("purchase_order_no").isNotNull())
              .select("purchase_order_no", "article_number"))
-    orders = (latest_version(wh.table("purchase_order_log"))
+    orders = (wh.derived("purchase_orders_current", lambda: latest_version(wh.table("purchase_order_log")))
               .select("purchase_order_no", day_of("purchase_date").alias("purchase_day")))
     pairs = anchored(lines.join(orders, "purchase_order_no"), last_order, "purchase_day", months)
     counted = pairs.groupBy("article_number").agg(

@@ -247,8 +247,16 @@ def retirements(ctx: RuleContext, rule: Rule) -> DataFrame:
     return candidates(ctx, rule).select(F.lit(rule.id).alias("id"), "article_number")
 
 
+def plan_windows(ctx: RuleContext, rules: Sequence[Rule]) -> None:
+    """Tell the warehouse handle every trailing window the rules use, so the windowed
+    version choices of all rules are computed in one pass."""
+    months = {r.window_months for r in rules if r.window_months is not None}
+    ctx.wh.window_months = tuple(sorted(set(ctx.wh.window_months) | months))
+
+
 def run_rules(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame:
     """The distinct union of every rule's rows; empty when no rule is given."""
+    plan_windows(ctx, rules)
     frames = [retirements(ctx, r) for r in rules if r.kind != "unknown"]
     if not frames:
         return ctx.wh.spark.createDataFrame([], RESULT_SCHEMA)
@@ -303,5 +311,5 @@ def limit_to_loaded(wh: Warehouse, day) -> Warehouse:
                            "purchase_order_log", "purchase_item_log", "sku_info_daily")}
     end = F.lit(_dt.datetime.combine(as_date(day) + _dt.timedelta(days=1), _dt.time()).isoformat(" "))
     frames["sku_rule"] = wh.table("sku_rule").where(F.col("create_at") < end.cast("timestamp_ntz"))
-    return wh.with_frames(**frames)
+    return Warehouse(wh.spark, wh.root, {**wh.frames, **frames}, wh.materialize)
 

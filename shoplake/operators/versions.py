@@ -85,3 +85,22 @@ CURRENT_RULE = {
 def current_state(df: DataFrame, table: str) -> DataFrame:
     key, leading, newest = CURRENT_RULE[table]
     return pick_version(df, key, list(leading), newest)
+
+
+def versions_per_window(df: DataFrame, windows: dict, key: str = "id",
+                        order_by: Sequence[str] = ("modified_date", "dt"), newest: bool = True,
+                        load_col: str = "dt", label: str = "window") -> DataFrame:
+    """The version of each ``key`` chosen among rows loaded since each of several cutoffs.
+
+    ``windows`` maps a label to a cutoff Column. Each row is repeated once per cutoff it
+    is loaded after (a handful of labels), and one top-1 window partitioned by
+    ``(key, label)`` picks every window's version in a single shuffle; the partial
+    top-1 before the shuffle keeps at most one row per key and label per partition.
+    """
+    labels = F.array(*[F.when(F.col(load_col) >= cutoff, F.lit(name)) for name, cutoff in windows.items()])
+    tagged = df.withColumn(label, F.explode(F.filter(labels, lambda x: x.isNotNull())))
+    names = tie_columns(df, key, list(order_by))
+    order = [F.col(c).desc_nulls_last() if newest else F.col(c).asc_nulls_first() for c in names]
+    window = Window.partitionBy(key, label).orderBy(*order)
+    return (tagged.withColumn(_RANK, F.row_number().over(window))
+            .where(F.col(_RANK) == 1).drop(_RANK))

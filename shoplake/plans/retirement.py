@@ -82,37 +82,43 @@ def rule_batch(wh: Warehouse, changed_on, as_of, rules: DataFrame | None = None)
 
 
 def daily_rule_batch(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF, as_of=DEFAULT_AS_OF,
-                     results: str | None = None) -> DataFrame:
+                     results: str | None = None, materialize: bool = False) -> DataFrame:
     """Run the day's changed rules and append their candidates to the results table.
 
-    The run's rows are checkpointed once (to the session's shared checkpoint folder)
-    so the append and the returned frame do not recompute the rules.
+    All rules form one plan in which shared subplans (current-state tables, the
+    windowed version choices of every window, the last order day) run once. With
+    ``materialize`` those shared frames are instead written once to the shared
+    folder and read back, which pays off for large rule sets. The run's rows are
+    checkpointed once so the append and the returned frame do not recompute them.
     """
     shared_folder(spark)
-    rows = rule_batch(Warehouse(spark, root), changed_on, as_of).checkpoint(eager=True)
+    rows = rule_batch(Warehouse(spark, root, materialize=materialize), changed_on, as_of).checkpoint(eager=True)
     rows.write.mode("append").parquet(results or f"{warehouse_folder(spark)}/retirements")
     return rows
 
 
 def retirement_append_dedup(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF,
-                            as_of=DEFAULT_AS_OF, results: str | None = None, runs: int = 2) -> DataFrame:
+                            as_of=DEFAULT_AS_OF, results: str | None = None, runs: int = 2,
+                            materialize: bool = False) -> DataFrame:
     """Append a run's candidates twice to a results table, skipping pairs already stored."""
     target = results or job_folder(spark, "retirements")
     stored = None
+    wh = Warehouse(spark, root, materialize=materialize)
     for _ in range(runs):
-        rows = rule_batch(Warehouse(spark, root), changed_on, as_of)
+        rows = rule_batch(wh, changed_on, as_of)
         stored = append_new_keys(rows, target, ["id", "article_number"])
     return stored
 
 
 def retirement_backfill(spark: SparkSession, root: str, start=_dt.date(2021, 8, 25),
-                        end=_dt.date(2021, 9, 1), target: str | None = None) -> DataFrame:
+                        end=_dt.date(2021, 9, 1), target: str | None = None,
+                        materialize: bool = False) -> DataFrame:
     """Rerun the daily batch for each day, on the data loaded by that day.
 
     Each day's rows replace that day's ``run_day`` partition of the target table.
     """
     target = target or f"{warehouse_folder(spark)}/retirement_backfill"
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, materialize=materialize)
     day = as_date(start)
     last = as_date(end)
     days = []
@@ -129,12 +135,14 @@ def retirement_backfill(spark: SparkSession, root: str, start=_dt.date(2021, 8,
     return stored.where(F.col("run_day").isin(days)).select("run_day", "id", "article_number")
 
 
-def rule_sku_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def rule_sku_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
     """For every valid rule and snapshot SKU: the metrics the rule tests and whether it retires the SKU."""
     from functools import reduce
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, materialize=materialize)
     ctx = R.RuleContext(wh, as_of)
-    frames = [R.rule_metrics(ctx, r) for r in R.valid_rules(wh.table("sku_rule")) if r.kind != "unknown"]
+    chosen = [r for r in R.valid_rules(wh.table("sku_rule")) if r.kind != "unknown"]
+    R.plan_windows(ctx, chosen)
+    frames = [R.rule_metrics(ctx, r) for r in chosen]
     if not frames:
         return spark.createDataFrame([], "id string, article_number string, monthly_sales double, "
                                          "unit_profit double, net_margin decimal(38,4), "

@@ -51,10 +51,35 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, materialize: bool = False):
         self.spark = spark
         self.root = root
         self.frames = dict(frames or {})
+        self.materialize = materialize
+        # Trailing windows (in months) a job will ask for; windowed version choices for
+        # all of them are then computed in one pass (see metrics.window_versions).
+        self.window_months: tuple[int, ...] = ()
+        self._derived: dict = {}
+
+    def derived(self, key, build) -> DataFrame:
+        """A frame derived from the tables, built once per warehouse handle.
+
+        With ``materialize`` the frame is written once as a Parquet table in a new
+        folder under the session's shared folder the first time it is asked for: jobs
+        that reuse the same derived frame many times, such as a batch of rules, then
+        read it back (with column pruning and filter pushdown) instead of recomputing
+        it, their plans stay small, and a lost executor costs a re-read rather than a
+        recomputation from the raw logs.
+        """
+        if key not in self._derived:
+            df = build()
+            if self.materialize:
+                from shoplake.session import job_folder
+                path = job_folder(self.spark, "derived")
+                df.write.parquet(path)
+                df = self.spark.read.parquet(path)
+            self._derived[key] = df
+        return self._derived[key]
 
     def table(self, name: str) -> DataFrame:
         if name in self.frames:
@@ -66,7 +91,7 @@ class Warehouse:
     def with_frames(self, **frames: DataFrame) -> "Warehouse":
         merged = dict(self.frames)
         merged.update(frames)
-        return Warehouse(self.spark, self.root, merged)
+        return Warehouse(self.spark, self.root, merged, self.materialize)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
