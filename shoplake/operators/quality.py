@@ -16,26 +16,32 @@ def _delay(df: DataFrame):
 
 
 def log_quality(df: DataFrame, table: str) -> DataFrame:
-    """One row of counts for a change log.
+    """One row of counts for a change log, from one chain of partial-aggregating group-bys.
 
-    Exact duplicates are removed once, then rows are counted per (id, version time)
-    and per id; all counts come from these partial-aggregating group-bys, never
-    from collecting a group.
+    Rows are first grouped by all columns (one group per distinct row, carrying its
+    copy count and load delay), then per (id, version time), then per id, then
+    globally; no group is ever collected.
     """
     key, leading, newest = CURRENT_RULE[table]
     t = leading[0]
-    raw = df.agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(_delay(df) > 0).alias("late_rows"),
-                 F.count_if(_delay(df) < 0).alias("early_rows"))
-    per_time = df.distinct().groupBy(key, t).agg(F.count(F.lit(1)).alias("n"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "delay", _delay(df))
+    per_time = per_row.groupBy(key, t).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies"),
+        F.sum(F.when(F.col("delay") > 0, F.col("copies")).otherwise(0)).alias("late"),
+        F.sum(F.when(F.col("delay") < 0, F.col("copies")).otherwise(0)).alias("early"))
     pick = F.max_by if newest else F.min_by
-    per_id = per_time.groupBy(key).agg(F.sum("n").alias("n_rows"), pick("n", t).alias("at_pick"))
-    ids = per_id.agg(F.sum("n_rows").alias("distinct_rows"), F.count(F.lit(1)).alias("ids"),
-                     F.count_if(F.col("at_pick") >= 2).alias("tied_ids"))
-    return raw.crossJoin(ids).select(
-        F.lit(table).alias("table_name"), "rows",
-        F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-        "ids", "late_rows", "early_rows", "tied_ids")
+    per_id = per_time.groupBy(key).agg(
+        F.sum("n").alias("n"), F.sum("copies").alias("copies"), F.sum("late").alias("late"),
+        F.sum("early").alias("early"), pick("n", t).alias("at_pick"))
+    totals = per_id.agg(
+        F.sum("copies").alias("rows"), F.sum("n").alias("distinct_rows"), F.count(F.lit(1)).alias("ids"),
+        F.sum("late").alias("late_rows"), F.sum("early").alias("early_rows"),
+        F.count_if(F.col("at_pick") >= 2).alias("tied_ids"))
+    return totals.select(
+        F.lit(table).alias("table_name"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("rows", "distinct_rows", "ids", "late_rows", "early_rows", "tied_ids")])
 
 
 def change_log_quality(wh: Warehouse, tables=tuple(CURRENT_RULE)) -> DataFrame:
