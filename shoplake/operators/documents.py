@@ -63,6 +63,12 @@ def parse_with(docs: DataFrame, schema: StructType, keep_corrupt: bool = True) -
     return parsed.select("_id", *cols)
 
 
+def drop_malformed(docs: DataFrame, schema: StructType) -> DataFrame:
+    """Parse ``source`` under a given schema and drop documents that do not parse."""
+    parsed = parse_with(docs, schema, keep_corrupt=True)
+    return parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+
+
 def _json_int(v, path: str):
     """A JSON integer at ``path`` as bigint, else null."""
     return F.when(F.schema_of_variant(F.try_variant_get(v, path, "variant")).isin(

@@ -33,8 +33,14 @@ class DocumentIndex:
         return current if current is not None else self.spark.createDataFrame([], like.schema)
 
     def index(self, docs: DataFrame) -> DataFrame:
-        """Write whole documents by id; creates the index when missing."""
-        docs = docs.dropDuplicates([KEY])
+        """Write whole documents by id; creates the index when missing.
+
+        Documents without an id (no ``_id`` column, or a null one) get a generated one.
+        """
+        if KEY not in docs.columns:
+            docs = docs.withColumn(KEY, F.lit(None).cast("string"))
+        generated = docs.where(F.col(KEY).isNull()).withColumn(KEY, F.expr("uuid()"))
+        docs = docs.where(F.col(KEY).isNotNull()).dropDuplicates([KEY]).unionByName(generated)
         kept = self.contents(docs).join(docs.select(KEY), KEY, "left_anti")
         return self.versions.write(kept.unionByName(docs, allowMissingColumns=True))
 

@@ -23,6 +23,11 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     return df.sparkSession.read.parquet(path)
 
 
+def insert_overwrite_by_name(df: DataFrame, table: str) -> None:
+    """Replace a catalog table's rows, matching columns by name rather than by position."""
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} BY NAME SELECT * FROM {{rows}}", rows=df)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def stream_lines(spark, fmt: str = "text", path: str | None = None, options: dict | None = None) -> DataFrame:
+    """A stream of text lines in a ``value`` column: new files of a folder (``text``)
+    or a socket (``socket`` with ``host`` and ``port`` options, for demos only)."""
+    reader = spark.readStream.format(fmt)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(path) if path else reader.load()
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` or ``"available-now"`` drains what is available and stops; otherwise a
     processing-time interval such as ``"3 seconds"``."""
