@@ -148,3 +148,31 @@ def rule_sku_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materi
                                          "unit_profit double, net_margin decimal(38,4), "
                                          "total_profit decimal(28,4), order_date_last date, retired boolean")
     return reduce(DataFrame.unionByName, frames)
+
+
+KIND_NAMES = {"slow_sellers": "slow", "dormant": "dormant", "net_margin": "margin",
+              "status_profit": "sprofit", "status_dormant": "sdormant"}
+
+
+def retirement_rule_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per valid rule: how many of the day's snapshot SKUs it would retire, and what share.
+
+    Lets operations review a rule's reach before its candidates are acted on.
+    ``kind`` is a short code: slow, dormant, margin, sprofit or sdormant.
+    """
+    from functools import reduce
+    wh = Warehouse(spark, root)
+    ctx = R.RuleContext(wh, as_of)
+    chosen = [r for r in R.valid_rules(wh.table("sku_rule")) if r.kind != "unknown"]
+    R.plan_windows(ctx, chosen)
+    total = ctx.snapshot_skus().count()
+    if not chosen:
+        return spark.createDataFrame([], "id string, kind string, retired_skus bigint, snapshot_skus bigint, "
+                                         "retired_share double")
+    counts = reduce(DataFrame.unionByName, [
+        R.candidates(ctx, r).agg(F.count(F.lit(1)).alias("retired_skus"))
+        .select(F.lit(r.id).alias("id"), F.lit(KIND_NAMES[r.kind]).alias("kind"), "retired_skus")
+        for r in chosen])
+    return counts.select(
+        "id", "kind", "retired_skus", F.lit(total).cast("bigint").alias("snapshot_skus"),
+        F.try_divide(F.col("retired_skus").cast("double"), F.lit(float(total))).alias("retired_share"))

@@ -166,3 +166,41 @@ def test_month_shift_clips_or_snaps(spark):
     row = spark.range(1).select(months_back(dt.date(2021, 2, 28), 1).alias("a"),
                                 months_back(dt.date(2021, 2, 28), 1, snap_month_end=True).alias("b")).first()
     assert row.a == dt.date(2021, 1, 28) and row.b == dt.date(2021, 1, 31)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["retire_slow_sellers", "retire_dormant", "retire_by_net_margin",
+                                  "retire_by_status_profit", "retire_by_status_dormant", "rule_sku_metrics",
+                                  "retirement_rule_summary"])
+def test_rule_jobs_match_sql(spark, data_root, folder, name):
+    from shoplake.plans import reference_sql, retirement
+    from tests.oracle import assert_same
+    root = f"{data_root}/{folder}"
+    assert_same(getattr(retirement, name)(spark, root), reference_sql(name), root)
+
+
+def test_daily_batch_appends_and_matches_sql(spark, sf001, scratch):
+    from shoplake.plans import reference_sql, retirement
+    from tests.oracle import assert_same
+    rows = retirement.daily_rule_batch(spark, sf001, results=f"{scratch}/results")
+    assert_same(rows, reference_sql("daily_rule_batch"), sf001)
+    again = retirement.retirement_append_dedup(spark, sf001, results=f"{scratch}/dedup")
+    assert_same(again, reference_sql("daily_rule_batch"), sf001)
+
+
+def test_backfill_day_equals_batch_on_data_loaded_by_then(spark, sf001, scratch):
+    from shoplake.plans import retirement
+    days = retirement.retirement_backfill(spark, sf001, start=dt.date(2021, 8, 31), target=f"{scratch}/bf")
+    for day in (dt.date(2021, 8, 31), dt.date(2021, 9, 1)):
+        got = days.where(F.col("run_day") == day).select("id", "article_number")
+        loaded = R.limit_to_loaded(Warehouse(spark, sf001), day)
+        batch = retirement.rule_batch(loaded, day, day)
+        assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_backfill_rerun_replaces_its_day(spark, sf001, scratch):
+    from shoplake.plans import retirement
+    first = sorted(retirement.retirement_backfill(
+        spark, sf001, start=dt.date(2021, 9, 1), target=f"{scratch}/bf").collect())
+    again = retirement.retirement_backfill(spark, sf001, start=dt.date(2021, 9, 1), target=f"{scratch}/bf")
+    assert first == sorted(again.collect())
