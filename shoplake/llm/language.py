@@ -29,6 +29,7 @@ MAX_WORD = 48
 MAX_PIECE = 12
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 4096
+PREFIX = -2
 # Probability mass kept for characters that the vocabulary lacks, and for pieces never seen.
 RARE = 1e-7
 
@@ -50,26 +51,37 @@ def words(text: str | None) -> list[str]:
     return found
 
 
+def piece_index(pieces: list[str]) -> dict[str, int]:
+    """Number of each piece; beginnings of pieces that are none themselves have the number PREFIX."""
+    index = {p[:k]: PREFIX for p in pieces for k in range(1, len(p))}
+    return index | {p: k for k, p in enumerate(pieces)}
+
+
 class Lattice:
     """Every way to cut some words into vocabulary pieces, as spans (start, end, word, piece).
 
     A character that is no piece by itself is a span with piece -1. Spans with equal start and
-    end are handled together, so all words move forward (or backward) at once.
+    end are handled together, so all words move forward (or backward) at once. Takes up to 4096
+    words of up to 48 letters.
     """
 
     def __init__(self, some: list[str], index: dict[str, int]):
-        spans = []
+        spans = []  # end, start, word and piece + 1 packed into one integer, so that sorting them is cheap
         for w, word in enumerate(some):
             marked = WORD_START + word
             for i in range(len(marked)):
-                if marked[i] not in index:
-                    spans.append((i, i + 1, w, -1))
-                for j in range(i + 1, min(i + MAX_PIECE, len(marked)) + 1):
+                at = i << 29 | w << 17
+                if index.get(marked[i], PREFIX) == PREFIX:
+                    spans.append((i + 1) << 35 | at)
+                for j in range(i + 1, len(marked) + 1):
                     piece = index.get(marked[i:j])
-                    if piece is not None:
-                        spans.append((i, j, w, piece))
-        spans = np.array(spans)
-        self.start, self.end, self.word, self.piece = spans[np.lexsort((spans[:, 0], spans[:, 1]))].T
+                    if piece is None:
+                        break
+                    if piece != PREFIX:
+                        spans.append(j << 35 | at | piece + 1)
+        spans = np.sort(np.array(spans))
+        self.end, self.start = spans >> 35, spans >> 29 & 63
+        self.word, self.piece = spans >> 17 & 4095, (spans & 131071) - 1
         step = (np.diff(self.start) != 0) | (np.diff(self.end) != 0)
         edges = np.flatnonzero(np.r_[True, step, True]).tolist()
         self.steps = [slice(a, b) for a, b in zip(edges, edges[1:])]
@@ -146,7 +158,7 @@ def train(docs: DataFrame, vocabulary_file: str, docs_per_language: int = TRAINI
     counts = counts.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     for _ in range(passes if languages else 0):
         def expect(batches: Iterator[pd.DataFrame], now: np.ndarray = table) -> Iterator[pd.DataFrame]:
-            index = {p: k for k, p in enumerate(pieces)}
+            index = piece_index(pieces)
             total = np.zeros_like(now)
             for batch in batches:
                 language = np.searchsorted(languages, batch["lang"])
@@ -175,7 +187,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        index = {p: k for k, p in enumerate(pieces)}
+        index = piece_index(pieces)
         known: dict[str, int] = {}
         scores = np.empty((0, len(languages)))
         for texts in batches:

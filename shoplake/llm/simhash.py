@@ -79,10 +79,10 @@ def close_pairs(values: np.ndarray, sizes: np.ndarray, max_bits: int) -> np.ndar
     item = np.full(len(lanes), -1)
     item[slot] = np.arange(len(values))
     used = np.packbits((item >= 0).reshape(-1, 64), axis=1).view(np.uint64).ravel()
-    planes = np.concatenate([
-        np.packbits(np.unpackbits(lanes[k:k + 64 * 1024].astype(">u8").view(np.uint8)).reshape(-1, 64, 64)
-                    .transpose(2, 0, 1), axis=2).view(np.uint64)[:, :, 0]
-        for k in range(0, len(lanes), 64 * 1024)], axis=1)
+    planes = np.empty((64, words.sum()), np.uint64)
+    for k in range(0, planes.shape[1], 1024):
+        bits = np.unpackbits(lanes[64 * k:64 * (k + 1024)].astype(">u8").view(np.uint8)).reshape(-1, 64, 64)
+        planes[:, k:k + 1024] = np.packbits(bits.transpose(2, 0, 1).ravel()).view(np.uint64).reshape(64, -1)
     last_word = (first_word + words)[group]
     tiles = last_word - slot // 64
     ends = np.cumsum(tiles)
