@@ -23,22 +23,22 @@ CATEGORIES = ("low_quality", "toxic")
 TRAINING_ROWS = 20_000
 FOLDS = 3
 WORD_SLOTS = 1 << 16
-CHOSEN_WORDS = 300
+CHANCE = 0.0003  # of choosing a word that has nothing to do with a category
 THRESHOLD = 0.5
 
 
 def word_features(docs: DataFrame) -> DataFrame:
-    """Add words: a sparse vector of which hashed words occur, in lower case."""
+    """Add words, a sparse vector of which hashed words occur, in lower case, and length, the log of their number."""
     split = docs.withColumn("word list", F.array_distinct(F.split(F.lower(text_or_empty()), r"[^\p{L}]+")))
     hashed = HashingTF(inputCol="word list", outputCol="words", numFeatures=WORD_SLOTS, binary=True).transform(split)
-    return hashed.drop("word list")
+    return hashed.withColumn("length", F.log1p(F.size("word list"))).drop("word list")
 
 
 def _steps(category: str, before: Sequence[str]) -> Pipeline:
     """Choose the words that say most about a category, add the earlier probabilities, fit a linear model."""
-    words = (UnivariateFeatureSelector(featuresCol="words", outputCol="chosen", labelCol=category, selectionMode="numTopFeatures")
-             .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHOSEN_WORDS))
-    inputs = VectorAssembler(inputCols=["chosen", *[f"p_{c}" for c in before]], outputCol="inputs")
+    words = (UnivariateFeatureSelector(featuresCol="words", outputCol="chosen", labelCol=category, selectionMode="fpr")
+             .setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(CHANCE))
+    inputs = VectorAssembler(inputCols=["chosen", "length", *[f"p_{c}" for c in before]], outputCol="inputs")
     return Pipeline(stages=[words, inputs, LogisticRegression(featuresCol="inputs", labelCol=category, regParam=0.001, maxIter=25)])
 
 
@@ -59,7 +59,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, max
     ids = (labelled.dropna(subset=["doc_id", *categories]).select("doc_id").distinct()
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     rows = labelled.dropna(subset=["text", *categories]).join(ids, "doc_id")
-    data = stored(word_features(rows).select("words", *[F.col(c).cast("double") for c in categories],
+    data = stored(word_features(rows).select("words", "length", *[F.col(c).cast("double") for c in categories],
                                              F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(folds)).alias("fold")), "chain-training")
     models = []
     for k, category in enumerate(categories):
@@ -76,7 +76,7 @@ def judge(docs: DataFrame, models: Sequence[PipelineModel], categories: Sequence
     scored = word_features(docs.select("doc_id", "text"))
     for category, model in zip(categories, models):
         scored = _apply(model, scored, category)
-    return scored.drop("words")
+    return scored.drop("words", "length")
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
