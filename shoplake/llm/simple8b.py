@@ -26,8 +26,9 @@ def encode(values: np.ndarray) -> np.ndarray:
     choice = np.full(n, ESCAPE, np.uint8)
     for selector in reversed(range(len(LAYOUTS))):
         count, width = LAYOUTS[selector]
+        over = bits > width
         wide = np.zeros(n + count, np.int32)
-        np.cumsum(bits > width, out=wide[1:n + 1], dtype=np.int32)
+        np.cumsum(over, out=wide[1:n + 1], dtype=np.int32)
         wide[n + 1:] = wide[n]
         choice[wide[count:n + count] == wide[:n]] = selector
     step = np.array([c for c, _ in LAYOUTS] + [1, 1])[choice].tolist()

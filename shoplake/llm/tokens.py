@@ -65,7 +65,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
-        block, before = 0, 0
+        block, before, held = 0, 0, 0
         doc_ids: list[int | None] = []
         lengths: list[int] = []
         ids: list[np.ndarray] = []
@@ -82,9 +82,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
                 ids.append(np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
                 doc_ids.append(doc_id)
                 lengths.append(len(ids[-1]))
-                if sum(lengths) >= BLOCK_IDS:
+                held += lengths[-1]
+                if held >= BLOCK_IDS:
                     yield flush()
-                    block, before = block + 1, before + sum(lengths)
+                    block, before, held = block + 1, before + held, 0
                     doc_ids, lengths, ids = [], [], []
         if ids:
             yield flush()
