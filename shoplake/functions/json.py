@@ -29,12 +29,26 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedFieldNames": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowNumericLeadingZeros": "false",
+    # No limit on the size of a document's parts but what a string can hold.
+    "maxStringLen": str(2 ** 31 - 1),
+    "maxNestingDepth": str(2 ** 31 - 1),
 }
 
 
-def is_json_object(source) -> Column:
-    """True when the text is one valid JSON object (not an array, scalar or fragment)."""
+def json_object(source) -> Column:
+    """The text as a variant if it is exactly one valid JSON object, else null.
+
+    A parser stops at the end of the first value, so the text is parsed as the first of two
+    array elements: text after the object, or a second object, then shows. An object that
+    repeats a field name counts as invalid, since its value is ambiguous.
+    """
     col = source if isinstance(source, Column) else F.col(source)
-    parsed = F.try_parse_json(col)
-    return F.coalesce(parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"),
-                      F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), col, F.lit(',"end"]')), "variant", STRICT_JSON_OPTIONS)
+    alone = ((F.try_variant_get(pair, "$[1]", "string") == "end")
+             & F.try_variant_get(pair, "$[2]", "variant").isNull() & col.rlike(r"^[ \t\r\n]*\{"))
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def is_json_object(source) -> Column:
+    """True when the text is exactly one valid JSON object (not an array, scalar or fragment)."""
+    return json_object(source).isNotNull()

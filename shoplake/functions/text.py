@@ -27,7 +27,7 @@ def space_tokens(line) -> Column:
 def word_tokens(text) -> Column:
     """Lower-cased tokens split on white space, empty tokens dropped."""
     col = text if isinstance(text, Column) else F.col(text)
-    return F.filter(F.split(F.lower(col), r"\s+", -1), lambda t: t != F.lit(""))
+    return F.filter(F.split(F.lower(col), r"(?U)\s+", -1), lambda t: t != F.lit(""))
 
 
 def keyword_tokens(keyword: str) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.functions.json import STRICT_JSON_OPTIONS, is_json_object, scrub_line_breaks
+from shoplake.functions.json import STRICT_JSON_OPTIONS, is_json_object, json_object, scrub_line_breaks
 from shoplake.session import job_folder
 
 CORRUPT = "_corrupt_record"
@@ -77,9 +77,7 @@ def _json_int(v, path: str):
 
 def parse_listings(docs: DataFrame) -> DataFrame:
     """Listing documents under the fixed listing schema; documents that are not one JSON object drop."""
-    v = F.try_parse_json("source")
-    typed = docs.select("_id", v.alias("v")).where(
-        F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"))
+    typed = docs.select("_id", json_object("source").alias("v")).where(F.col("v").isNotNull())
     v = F.col("v")
 
     def text(path):
@@ -110,7 +108,7 @@ def parse_listings(docs: DataFrame) -> DataFrame:
 
 def tag_facets(docs: DataFrame) -> DataFrame:
     """Listings per tag over loaded documents; a tag repeated in one document counts once."""
-    v = F.try_parse_json("source")
+    v = json_object("source")
     tags = F.filter(F.try_variant_get(v, "$.tags", "array<variant>"),
                     lambda x: F.schema_of_variant(x) == "STRING")
     pairs = (loaded(docs)

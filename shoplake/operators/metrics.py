@@ -137,10 +137,13 @@ def unit_gross_profit_parts(wh: Warehouse, statuses: Sequence[str] = DEFAULT_STA
                             months: int = 6, last_order: DataFrame | None = None) -> DataFrame:
     """``article_number, gross_profit, quantity`` over each SKU's final ``months``."""
     last_order = sku_last_order(wh) if last_order is None else last_order
-    lines = sold_lines(wh, statuses).where(F.col("article_number").isNotNull())
-    return (anchored(lines, last_order, "order_day", months)
-            .groupBy("article_number")
+    # One row per SKU and day before the join on the SKU, so a SKU with very many lines stays small there.
+    days = (sold_lines(wh, statuses).where(F.col("article_number").isNotNull())
+            .groupBy("article_number", "order_day")
             .agg(F.sum("grossprofit").alias("gross_profit"), F.sum("quantity").alias("quantity")))
+    return (anchored(days, last_order, "order_day", months)
+            .groupBy("article_number")
+            .agg(F.sum("gross_profit").cast("decimal(28,4)").alias("gross_profit"), F.sum("quantity").alias("quantity")))
 
 
 def unit_gross_profit(wh: Warehouse, statuses: Sequence[str] = DEFAULT_STATUSES,
@@ -161,7 +164,8 @@ def purchase_order_cost(wh: Warehouse, months: int = 3, fee: decimal.Decimal = P
              .select("purchase_order_no", "article_number"))
     orders = (wh.derived("purchase_orders_current", lambda: latest_version(wh.table("purchase_order_log")))
               .select("purchase_order_no", day_of("purchase_date").alias("purchase_day")))
-    pairs = anchored(lines.join(orders, "purchase_order_no"), last_order, "purchase_day", months)
+    placed = lines.join(orders, "purchase_order_no").distinct()
+    pairs = anchored(placed, last_order, "purchase_day", months)
     counted = pairs.groupBy("article_number").agg(
         F.count_distinct("purchase_order_no").alias("purchase_orders"))
     return counted.select(
@@ -212,7 +216,7 @@ def sku_monthly_sales(wh: Warehouse, statuses: Sequence[str] = DEFAULT_STATUSES)
         F.sum("quantity").alias("quantity"), F.sum("grossprofit").alias("grossprofit"),
         F.count(F.lit(1)).alias("lines"))
     return per_order.groupBy("article_number", "month").agg(
-        F.sum("quantity").alias("quantity"), F.sum("grossprofit").alias("grossprofit"),
+        F.sum("quantity").alias("quantity"), F.sum("grossprofit").cast("decimal(28,4)").alias("grossprofit"),
         F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"))
 
 

@@ -98,7 +98,10 @@ def versions_per_window(df: DataFrame, windows: dict, key: str = "id",
     top-1 before the shuffle keeps at most one row per key and label per partition.
     """
     labels = F.array(*[F.when(F.col(load_col) >= cutoff, F.lit(name)) for name, cutoff in windows.items()])
-    tagged = df.withColumn(label, F.explode(F.filter(labels, lambda x: x.isNotNull())))
+    cutoffs = list(windows.values())
+    earliest = F.least(*cutoffs) if len(cutoffs) > 1 else cutoffs[0]
+    # A plain filter on the load day reaches the scan; the labels alone would not.
+    tagged = df.where(F.col(load_col) >= earliest).withColumn(label, F.explode(F.filter(labels, lambda x: x.isNotNull())))
     names = tie_columns(df, key, list(order_by))
     order = [F.col(c).desc_nulls_last() if newest else F.col(c).asc_nulls_first() for c in names]
     window = Window.partitionBy(key, label).orderBy(*order)

@@ -51,7 +51,7 @@ def unknown_skus(spark: SparkSession, root: str) -> DataFrame:
     codes = (current_lines(wh).where(F.col("article_number").isNotNull())
              .groupBy("article_number").agg(F.count(F.lit(1)).alias("lines"))
              .join(known, "article_number", "left_anti"))
-    fixed = F.upper(F.regexp_replace("article_number", r"^\s+|\s+$", ""))
+    fixed = F.upper(F.regexp_replace("article_number", r"(?U)^\s+|\s+$", ""))
     hints = known.select(F.col("article_number").alias("fixed"), F.lit(True).alias("hit"))
     return (codes.withColumn("fixed", fixed).join(hints, "fixed", "left")
             .select("article_number", "lines", F.coalesce(F.col("hit"), F.lit(False)).alias("fixable")))

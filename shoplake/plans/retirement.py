@@ -12,7 +12,7 @@ from shoplake.functions.dates import as_date
 from shoplake.operators import rules as R
 from shoplake.operators.metrics import DEFAULT_AS_OF
 from shoplake.session import job_folder, shared_folder, warehouse_folder
-from shoplake.sinks.tables import append_new_keys, overwrite_partitions, read_or_none
+from shoplake.sinks.tables import append_new_keys, replace_partition, read_or_none
 from shoplake.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,9 +82,13 @@ def rule_batch(wh: Warehouse, changed_on, as_of, rules: DataFrame | None = None)
 
 
 def daily_rule_batch(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF, as_of=DEFAULT_AS_OF,
-                     results: str | None = None, materialize: bool = False) -> DataFrame:
+                     results: str | None = None, materialize: bool = False,
+                     rules: DataFrame | None = None) -> DataFrame:
     """Run the day's changed rules and append their candidates to the results table.
 
+    ``rules`` is the rule table as read from the operations database; by default the
+    warehouse's copy.
+
     All rules form one plan in which shared subplans (current-state tables, the
     windowed version choices of every window, the last order day) run once. With
     ``materialize`` those shared frames are instead written once to the shared
@@ -92,7 +96,7 @@ def daily_rule_batch(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF, a
     checkpointed once so the append and the returned frame do not recompute them.
     """
     shared_folder(spark)
-    rows = rule_batch(Warehouse(spark, root, materialize=materialize), changed_on, as_of).checkpoint(eager=True)
+    rows = rule_batch(Warehouse(spark, root, materialize=materialize), changed_on, as_of, rules).checkpoint(eager=True)
     rows.write.mode("append").parquet(results or f"{warehouse_folder(spark)}/retirements")
     return rows
 
@@ -125,7 +129,7 @@ def retirement_backfill(spark: SparkSession, root: str, start=_dt.date(2021, 8,
     while day <= last:
         rows = rule_batch(R.limit_to_loaded(wh, day), day, day)
         out = rows.select(F.lit(day).alias("run_day"), "id", "article_number")
-        overwrite_partitions(out, target, ["run_day"])
+        replace_partition(out, target, "run_day", day)
         days.append(day)
         day += _dt.timedelta(days=1)
     schema = "id string, article_number string, run_day date"

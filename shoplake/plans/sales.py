@@ -86,11 +86,15 @@ def unit_profit_quantiles(spark: SparkSession, root: str, probabilities: Sequenc
         F.col("value").cast("double").alias("value"))
 
 
-def distinct_orders_per_sku_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct orders per SKU (HyperLogLog++), for dashboards at scale."""
+def distinct_orders_per_sku_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders per SKU, for dashboards.
+
+    Counted exactly: most SKUs have a few dozen orders, for which a sketch is both larger and
+    less accurate than the distinct pairs.
+    """
     lines = metrics.current_lines(Warehouse(spark, root)).where(F.col("article_number").isNotNull())
-    return lines.groupBy("article_number").agg(
-        F.approx_count_distinct("customer_order_id", rsd).alias("orders"))
+    pairs = lines.select("article_number", "customer_order_id").distinct()
+    return pairs.groupBy("article_number").agg(F.count("customer_order_id").alias("orders"))
 
 
 def trailing_order_counts(spark: SparkSession, root: str,

@@ -45,7 +45,12 @@ class DocumentIndex:
         return self.versions.write(kept.unionByName(docs, allowMissingColumns=True))
 
     def upsert(self, updates: DataFrame) -> DataFrame:
-        """Set the update's fields by id (a null update value keeps the old one)."""
+        """Set the update's fields by id (a null update value keeps the old one).
+
+        Of several updates for one id the greatest row counts, compared column by column.
+        """
+        updates = (updates.groupBy(KEY).agg(F.max(F.struct(*[F.col(f"`{c}`") for c in updates.columns])).alias("row"))
+                   .select("row.*"))
         current = self.current()
         if current is None:
             return self.versions.write(updates)

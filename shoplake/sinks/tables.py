@@ -28,10 +28,9 @@ def insert_overwrite_by_name(df: DataFrame, table: str) -> None:
     df.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} BY NAME SELECT * FROM {{rows}}", rows=df)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace one partition of the table at ``path``, also when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def append_new_keys(df: DataFrame, path: str, key: list[str]) -> DataFrame:
