@@ -56,28 +56,29 @@ def packed_blocks(vectors: DataFrame, size: int, parts: int) -> DataFrame:
 
 
 def inverted_files(order: np.ndarray, pivots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows and places of all postings, pivot after pivot, and where each pivot's file starts."""
+    """Rows of all postings, pivot after pivot, how far from the end of its prefix each stands, and the files' starts."""
     flat = order.ravel()
     by_pivot = np.argsort(flat, kind="stable")
     starts = np.r_[0, np.cumsum(np.bincount(flat, minlength=pivots))]
-    return (by_pivot // order.shape[1]).astype(np.int32), (by_pivot % order.shape[1]).astype(np.int16), starts
+    return by_pivot // order.shape[1], (order.shape[1] - by_pivot % order.shape[1]).astype(np.int32), starts
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, files: tuple, query_ids: np.ndarray, queries: np.ndarray,
                  order: np.ndarray, k: int, share: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each query its k nearest vectors in a block: (query ids, vector ids, scores).
 
-    A pivot that only one of two orders holds counts as one place behind the last. Walking the
-    files so adds, for each shared pivot, what it saves against that.
+    A pivot that only one of two orders holds counts as one place behind the other's last. For a
+    shared pivot the footrule falls by twice the distance of its later place from there, so
+    walking the files adds up half of what the shared pivots save.
     """
-    rows, places, starts = files
+    rows, left, starts = files
     prefix = order.shape[1]
     wanted = min(len(ids), max(10 * k, int(np.ceil(share * len(ids)))))
     for query_id, query, own in zip(query_ids.tolist(), queries, order.tolist()):
         saved = np.zeros(len(ids), np.int32)
         for place, pivot in enumerate(own):
             at = slice(starts[pivot], starts[pivot + 1])
-            saved[rows[at]] += 2 * prefix - place - places[at] - np.abs(places[at] - place)
+            saved[rows[at]] += np.minimum(left[at], prefix - place)
         least = np.partition(saved, len(ids) - wanted)[len(ids) - wanted]
         sure = np.flatnonzero(saved > least)
         near = np.concatenate([sure, np.flatnonzero(saved == least)[:wanted - len(sure)]])  # ties to smaller ids
