@@ -8,6 +8,7 @@ as one run of Simple-8b words, which decodes without looking at any other block.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,8 @@ from shoplake.session import job_folder
 
 END_ID = 2
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 900_000
+WORD_MARK = re.compile(r"(?<=[a-z])([.,]) ")
 BLOCKS = "part int, block int, before long, doc_ids array<long>, lengths array<long>, words binary"
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -31,7 +33,9 @@ class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
     Fits tokenizers that drop white space before splitting, so that no token reaches over a
-    space or a line feed; then the ids of a text are those of its parts, one after another.
+    space or a line feed, and that lower-case texts; then the ids of a text are those of its
+    parts, one after another. So that words come up again more often, A-Z is lower-cased and a
+    single comma or full stop after a word is set apart, where neither changes a token.
     """
 
     def __init__(self, path: str):
@@ -41,13 +45,17 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
-        parts = (text or "").replace("\n", " ").split(" ")
+        text = (text or "").replace("\n", " ")
+        if "<|" not in text:  # may start a special token, which is told apart by case
+            text = text.encode().lower().decode()
+        parts = WORD_MARK.sub(r" \1 ", text).split(" ")
         new = list(set(parts).difference(self.known))
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
             new = list(set(parts))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, np.uint32).tobytes()
+        if new:
+            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[part] = np.array(found.ids, np.uint32).tobytes()
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 
 
