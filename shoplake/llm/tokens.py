@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,38 +26,57 @@ from shoplake.session import job_folder
 END_ID = 2
 BLOCK_IDS = 1 << 16
 CACHED_WORDS = 900_000
-WORD_MARK = re.compile(r"(?<=[a-z])([.,]) ")
+# Letters followed by ASCII marks; an apostrophe may start a token of its own kind.
+WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 BLOCKS = "part int, block int, before long, doc_ids array<long>, lengths array<long>, words binary"
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word has letters only, in lower case and composed form."""
+    return word.isalpha() and (word.isascii() or is_normalized("NFC", word)) and word == word.lower()
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    Fits tokenizers that drop white space before splitting, so that no token reaches over a
-    space or a line feed, and that lower-case texts; then the ids of a text are those of its
-    parts, one after another. So that words come up again more often, A-Z is lower-cased and a
-    single comma or full stop after a word is set apart, where neither changes a token.
+    Fits byte-level tokenizers that drop white space before splitting, so that no token reaches
+    over a space or a line feed, that part letters from marks, and that lower-case texts; then the
+    ids of a text are those of its parts, one after another. Words of letters that are already in
+    the tokenizer's normal form skip its normalisation and splitting.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
+        self.of_words = Tokenizer.from_file(path)
+        self.of_words.normalizer = None
+        self.of_words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, parts: set[str]) -> None:
+        """Encode new parts; one that is a word and marks is put together from the two."""
+        joined = [m for m in map(WORD_AND_MARKS.fullmatch, parts) if m and is_plain(m[1])]
+        single = parts.difference(m[0] for m in joined)
+        single.update(piece for m in joined for piece in m.groups() if piece not in self.known)
+        plain = set(filter(is_plain, single))
+        for tokenizer, some in ((self.of_words, list(plain)), (self.tokenizer, list(single - plain))):
+            for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = array("I", found.ids).tobytes()
+        for m in joined:
+            self.known[m[0]] = self.known[m[1]] + self.known[m[2]]
+
     def encode(self, text: str | None) -> np.ndarray:
         text = (text or "").replace("\n", " ")
         if "<|" not in text:  # may start a special token, which is told apart by case
             text = text.encode().lower().decode()
-        parts = WORD_MARK.sub(r" \1 ", text).split(" ")
-        new = list(set(parts).difference(self.known))
+        parts = text.split(" ")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-            new = list(set(parts))
+        new = set(parts).difference(self.known)
         if new:
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, np.uint32).tobytes()
+            self._learn(new)
         return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
 
 

@@ -154,7 +154,7 @@ def test_token_ids_match_the_tokenizer(spark, docs):
     from tokenizers import Tokenizer
     path = language.default_vocabulary().replace("piece_bpe_32k.model", "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    odd = [(-5, "It's \n\n two  lines\x1c!! <|endoftext|>x É e\u0301 ΟΔΟΣ 12", None, None, None)]
+    odd = [(-5, "It's \n\n two  lines\x1c!! <|endoftext|>x É e\u0301 ΟΔΟΣ 12 İ! été$$ Été, e\u0301!", None, None, None)]
     rows = odd + made_up_documents()
     found = tokens.tokenized(spark.createDataFrame(rows, DOCS), path).orderBy("start").collect()
     start = 0
