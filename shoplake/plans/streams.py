@@ -14,51 +14,60 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.operators.documents import COUNTERS
 from shoplake.session import job_folder
+from shoplake.sinks.documents import KEY, DocumentIndex
 from shoplake.sinks.tables import TableVersions
 from shoplake.sources.tables import Warehouse, stream_table
 from shoplake.streaming import jobs
 from shoplake.streaming.common import drain
 
+# Every batch stores its table anew, so a backlog of many files should take few batches.
+FILES_PER_BATCH = 100
+
 
 def _folder(spark: SparkSession, name: str, folder: str | None) -> str:
     return folder or job_folder(spark, name)
 
 
 def stream_lines_ingest(spark: SparkSession, root: str, folder: str | None = None,
-                        trigger: str | None = "available-now") -> DataFrame:
+                        trigger: str | None = "available-now",
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Land the line feed into a warehouse table, each row exactly once."""
     folder = _folder(spark, "lines_ingest", folder)
-    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=1)
+    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=files_per_batch)
     drain(jobs.ingest_lines(source, f"{folder}/table", f"{folder}/checkpoint", trigger))
     return spark.read.schema(source.schema).parquet(f"{folder}/table")
 
 
 def order_log_stream_merge(spark: SparkSession, root: str, folder: str | None = None,
-                           trigger: str | None = "available-now") -> DataFrame:
+                           trigger: str | None = "available-now",
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the current-order table up to date from the order change log as a stream."""
     folder = _folder(spark, "order_merge", folder)
-    source = stream_table(spark, root, "customer_order_log", max_files_per_trigger=1)
+    source = stream_table(spark, root, "customer_order_log", max_files_per_trigger=files_per_batch)
     drain(jobs.merge_order_log(source, f"{folder}/table", f"{folder}/checkpoint", trigger))
     return TableVersions(spark, f"{folder}/table").current(schema=source.schema)
 
 
 def stream_word_count(spark: SparkSession, root: str, folder: str | None = None,
-                      trigger: str | None = "available-now") -> DataFrame:
+                      trigger: str | None = "available-now",
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running word counts over the line feed."""
     folder = _folder(spark, "word_count_stream", folder)
-    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=1)
+    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=files_per_batch)
     drain(jobs.running_word_count(source, f"{folder}/table", f"{folder}/checkpoint", trigger=trigger))
     current = TableVersions(spark, f"{folder}/table").current(schema="word string, count bigint")
     return current if current is not None else spark.createDataFrame([], "word string, count bigint")
 
 
 def stream_watchlist_match(spark: SparkSession, root: str, folder: str | None = None,
-                           trigger: str | None = "available-now") -> DataFrame:
+                           trigger: str | None = "available-now",
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per batch, the distinct feed lines in the watchlist (re-read every batch); returns
     the distinct values of all batches' matches."""
     folder = _folder(spark, "watchlist_match", folder)
-    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=1)
+    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=files_per_batch)
     wh = Warehouse(spark, root)
     drain(jobs.watchlist_matches(source, lambda: wh.table("watch_list"), f"{folder}/matches",
                                  f"{folder}/checkpoint", trigger))
@@ -71,10 +80,11 @@ def stream_watchlist_match(spark: SparkSession, root: str, folder: str | None =
 
 
 def stream_watchlist_hits(spark: SparkSession, root: str, folder: str | None = None,
-                          trigger: str | None = "available-now") -> DataFrame:
+                          trigger: str | None = "available-now",
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per watched value: matching feed lines, first and last arrival."""
     folder = _folder(spark, "watchlist_hits", folder)
-    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=1)
+    source = stream_table(spark, root, "feed_lines", max_files_per_trigger=files_per_batch)
     watch = Warehouse(spark, root).table("watch_list")
     drain(jobs.watchlist_hits(source, watch, f"{folder}/table", f"{folder}/checkpoint", trigger))
     schema = "value string, hits bigint, first_arrived timestamp_ntz, last_arrived timestamp_ntz"
@@ -83,13 +93,20 @@ def stream_watchlist_hits(spark: SparkSession, root: str, folder: str | None = N
 
 
 def listing_counts_stream(spark: SparkSession, root: str, folder: str | None = None,
-                          at=_dt.datetime(2021, 9, 1), trigger: str | None = "available-now") -> DataFrame:
-    """Listing order counters kept current from the order and line logs read as streams."""
+                          at=_dt.datetime(2021, 9, 1), index: str | None = None,
+                          trigger: str | None = "available-now",
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Order counters of a listing index, kept current from the order and line logs read as streams.
+
+    ``index`` is the listing index to update; by default a new one is made. Returns the listings
+    with an order in the last 30 days.
+    """
     folder = _folder(spark, "listing_counts_stream", folder)
-    orders = stream_table(spark, root, "customer_order_log", max_files_per_trigger=1)
-    lines = stream_table(spark, root, "order_item_log", max_files_per_trigger=1)
-    drain(jobs.listing_counters(orders, lines, folder, f"{folder}/checkpoint", at, trigger))
-    schema = ("id string, order_24H_count bigint, order_last_7d_count bigint, "
-              "order_last_14d_count bigint, order_last_30d_count bigint")
-    current = TableVersions(spark, f"{folder}/listing_counters").current(schema=schema)
-    return current if current is not None else spark.createDataFrame([], schema)
+    orders = stream_table(spark, root, "customer_order_log", max_files_per_trigger=files_per_batch)
+    lines = stream_table(spark, root, "order_item_log", max_files_per_trigger=files_per_batch)
+    listings = DocumentIndex(spark, index or f"{folder}/listing_index")
+    drain(jobs.listing_counters(orders, lines, listings, folder, f"{folder}/checkpoint", at, trigger))
+    current = listings.current()
+    if current is None:
+        return spark.createDataFrame([], ", ".join(["id string", *[f"{c} bigint" for c in COUNTERS]]))
+    return current.where("order_last_30d_count > 0").select(F.col(KEY).alias("id"), *COUNTERS)

@@ -64,11 +64,14 @@ def read_or_none(spark: SparkSession, path: str, like: DataFrame) -> DataFrame |
 class TableVersions:
     """A table whose every write lands in a new version folder under ``root``.
 
-    ``current()`` reads the newest complete version; a write is complete once its
-    ``_SUCCESS`` marker exists, so readers never see a half-written version and a
-    job can read the current version while writing the next.
+    ``current()`` reads the newest complete version; a write is complete once its own
+    marker file exists, so readers never see a half-written version and a job can read
+    the current version while writing the next. A streaming job names the batch that
+    wrote a version; a replayed batch then starts ``before`` its own failed attempt.
     """
 
+    MARKER = "_COMPLETE"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -86,27 +89,30 @@ class TableVersions:
         names = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)):
                 names.append(name)
         return sorted(names)
 
-    def current_path(self) -> str | None:
-        names = self.versions()
-        return f"{self.root}/{names[-1]}" if names else None
+    def _read(self, names: list[str], schema) -> DataFrame | None:
+        if not names:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/{names[-1]}")
 
     def current(self, schema=None) -> DataFrame | None:
-        path = self.current_path()
-        if path is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        return self._read(self.versions(), schema)
+
+    def before(self, batch: int | None, schema=None) -> DataFrame | None:
+        """The newest version that ``batch`` did not write itself; for None the current one."""
+        return self._read([n for n in self.versions() if f"-b{batch}-" not in n], schema)
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, batch: int | None = None) -> DataFrame:
         """Store ``df`` as the next version and return a reader over it."""
         names = self.versions()
         number = int(names[-1][2:].split("-")[0]) + 1 if names else 0
-        path = f"{self.root}/v={number:012d}-{uuid.uuid4().hex[:8]}"
+        writer = "" if batch is None else f"b{batch}-"
+        path = f"{self.root}/v={number:012d}-{writer}{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        fs, _, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(path, self.MARKER)).close()
         return self.spark.read.parquet(path)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.operators import text as T
+from shoplake.operators.documents import COUNTERS
 from shoplake.operators.metrics import trailing_order_counts
 from shoplake.operators.versions import latest_version
+from shoplake.sinks.documents import KEY, DocumentIndex
 from shoplake.sinks.tables import TableVersions
 from shoplake.sources.tables import Warehouse
 from shoplake.streaming.common import start_batches, with_trigger
@@ -29,15 +31,15 @@ def ingest_lines(stream: DataFrame, target: str, checkpoint: str,
     return with_trigger(writer, trigger).start(target)
 
 
-def merge_latest(target: TableVersions, batch: DataFrame, key: str = "id") -> DataFrame:
+def merge_latest(target: TableVersions, batch: DataFrame, key: str = "id", batch_id: int | None = None) -> DataFrame:
     """Fold a batch of versions into a current-state table: the newest version per key wins.
 
     Keeping the newest of (stored, incoming) is idempotent and order-free, so replays,
     late arrivals and any batch split give the same table.
     """
-    current = target.current(schema=batch.schema)
+    current = target.before(batch_id, schema=batch.schema)
     rows = batch if current is None else current.unionByName(batch)
-    return target.write(latest_version(rows, key))
+    return target.write(latest_version(rows, key), batch_id)
 
 
 def merge_order_log(stream: DataFrame, target: str, checkpoint: str,
@@ -109,15 +111,31 @@ def watchlist_hits(stream: DataFrame, watchlist: DataFrame, target: str, checkpo
     return start_batches(hits, handle, checkpoint, trigger, output_mode="update")
 
 
-def listing_counters(orders: DataFrame, lines: DataFrame, folder: str, checkpoint: str,
+def counter_changes(index: DocumentIndex, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Counters to upsert for the touched listings: fresh ones, and zeros where no order is left.
+
+    Zeros go only to listings the index holds; they create no documents.
+    """
+    changes = (touched.select(F.col("listing_id").alias(KEY)).join(fresh.withColumnRenamed("id", KEY), KEY, "left")
+               .fillna(0, COUNTERS))
+    counted = F.col("order_last_30d_count") > 0
+    stored = index.current()
+    if stored is None:
+        return changes.where(counted)
+    held = stored.select(KEY, F.lit(True).alias("held"))
+    return changes.join(held, KEY, "left").where(counted | F.col("held")).drop("held")
+
+
+def listing_counters(orders: DataFrame, lines: DataFrame, index: DocumentIndex, folder: str, checkpoint: str,
                      at=_dt.datetime(2021, 9, 1), trigger: str | None = None) -> StreamingQuery:
-    """Keep listing order counters current from the order and line change logs as streams.
+    """Keep the order counters of a listing index current from the order and line change logs.
 
     Both streams run as one query (a union of two nullable structs), so one
     checkpoint tracks both sources. Each batch folds its versions into the current
-    order and line tables, finds the listings it can affect (listings of its lines,
-    old and new, and of lines of its orders), recounts only those and upserts their
-    counters; listings left without a recent order drop out.
+    order and line tables, finds the listings it can affect (those its lines had before
+    and have now, and those of lines of its orders), recounts only those and upserts their
+    counters. A replayed batch starts from the tables as they were before its first
+    attempt, so it finds the same listings and writes the same counters again.
     """
     spark = orders.sparkSession
     order_type = orders.schema
@@ -127,38 +145,24 @@ def listing_counters(orders: DataFrame, lines: DataFrame, folder: str, checkpoin
                                       F.struct(*lines.columns).alias("l"))))
     order_table = TableVersions(spark, f"{folder}/orders_current")
     line_table = TableVersions(spark, f"{folder}/order_items_current")
-    counters = TableVersions(spark, f"{folder}/listing_counters")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new_orders = batch.where(F.col("o").isNotNull()).select("o.*")
         new_lines = batch.where(F.col("l").isNotNull()).select("l.*")
-        old_lines = line_table.current(schema=line_type)
-        touched = new_lines.select("listing_id")
-        if old_lines is not None:
-            touched = touched.unionByName(
-                old_lines.join(new_lines.select("id"), "id", "left_semi").select("listing_id")
-            ).unionByName(
-                old_lines.join(new_orders.select(F.col("id").alias("customer_order_id")),
-                               "customer_order_id", "left_semi").select("listing_id"))
-        touched = touched.where(F.col("listing_id").isNotNull()).distinct()
-        orders_now = merge_latest(order_table, new_orders)
-        lines_now = merge_latest(line_table, new_lines)
-        touched = touched.unionByName(
-            lines_now.join(new_orders.select(F.col("id").alias("customer_order_id")),
-                           "customer_order_id", "left_semi").select("listing_id")
-        ).where(F.col("listing_id").isNotNull()).distinct().persist()
+        lines_before = line_table.before(batch_id, schema=line_type)
+        orders_now = merge_latest(order_table, new_orders, batch_id=batch_id)
+        lines_now = merge_latest(line_table, new_lines, batch_id=batch_id)
+        either = lines_now if lines_before is None else lines_now.unionByName(lines_before)
+        touched = (either.join(new_lines.select("id"), "id", "left_semi").select("listing_id")
+                   .unionByName(lines_now.join(new_orders.select(F.col("id").alias("customer_order_id")),
+                                               "customer_order_id", "left_semi").select("listing_id"))
+                   .where(F.col("listing_id").isNotNull()).distinct().persist())
         wh = Warehouse(spark, frames={
             "customer_order_log": orders_now,
             "order_item_log": lines_now.join(touched, "listing_id", "left_semi"),
         })
-        fresh = trailing_order_counts(wh, at)
-        stored = counters.current(schema=fresh.schema)
-        if stored is None:
-            counters.write(fresh)
-        else:
-            kept = stored.join(touched.select(F.col("listing_id").alias("id")), "id", "left_anti")
-            counters.write(kept.unionByName(fresh))
+        index.upsert(counter_changes(index, touched, trailing_order_counts(wh, at)))
         touched.unpersist()
         batch.unpersist()
 

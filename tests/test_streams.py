@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import text as T
 from shoplake.operators.versions import latest_version
 from shoplake.plans import reference_sql, streams
+from shoplake.sinks.documents import DocumentIndex
 from shoplake.sinks.tables import TableVersions
 from shoplake.streaming import jobs
 from shoplake.streaming.common import drain
@@ -89,3 +91,38 @@ def test_watchlist_is_reread_for_every_batch(spark, scratch):
     for r in out.collect():
         by_batch.setdefault(r.batch_id, set()).add(r.value)
     assert list(sorted(by_batch.items())) == [(0, {"a"}), (1, {"a", "b", "q"})]
+
+
+def test_listing_counters_survive_a_crash_while_a_line_moves(spark, sf001, scratch, monkeypatch):
+    """Several batches; one fails after the line table is stored, and is replayed."""
+    day = datetime.datetime(2021, 8, 31, 12)
+    logs = {"customer_order_log": "id, created_date, modified_date", "order_item_log": "id, customer_order_id, listing_id, modified_date"}
+    schemas = {name: spark.read.parquet(f"{sf001}/{name}.parquet").schema for name in logs}
+
+    def land(name, file, *rows):
+        fields = logs[name].split(", ")
+        given = [tuple(dict(zip(fields, row)).get(c) for c in schemas[name].names) for row in rows]
+        os.makedirs(f"{scratch}/{name}.parquet", exist_ok=True)
+        frame = spark.createDataFrame(given, schemas[name]).toArrow()
+        pq.write_table(frame, f"{scratch}/{name}.parquet/{file}.parquet")
+
+    def run():
+        counters = streams.listing_counts_stream(spark, scratch, folder=f"{scratch}/job", files_per_batch=1)
+        return {r.id: r.order_24H_count for r in counters.collect()}
+
+    land("customer_order_log", "a", (1, day, day), (2, day, day))
+    land("order_item_log", "a", (10, 1, "LA", day), (11, 2, "LA", day), (12, 2, "LC", day))
+    land("order_item_log", "b", (13, 3, "LD", day))
+    assert run() == {"LA": 2, "LC": 1}
+
+    later = day + datetime.timedelta(hours=1)
+    land("order_item_log", "c", (10, 1, "LB", later), (12, 2, "LB", later))
+    land("customer_order_log", "c", (3, day, day))
+    with monkeypatch.context() as broken:
+        broken.setattr(DocumentIndex, "upsert", lambda self, updates: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            run()
+    assert run() == {"LA": 1, "LB": 2, "LD": 1}
+    assert run() == {"LA": 1, "LB": 2, "LD": 1}
+    stored = {r._id: r.order_last_30d_count for r in DocumentIndex(spark, f"{scratch}/job/listing_index").current().collect()}
+    assert stored == {"LA": 1, "LB": 2, "LC": 0, "LD": 1}
