@@ -12,7 +12,7 @@ from shoplake.operators import documents as D
 from shoplake.operators.metrics import DEFAULT_AS_OF
 from shoplake.session import job_folder, warehouse_folder
 from shoplake.sinks.documents import DocumentIndex
-from shoplake.sinks.tables import overwrite_table
+from shoplake.sinks.tables import insert_overwrite_by_name, overwrite_table
 from shoplake.sources.documents import document_scan
 
 log = logging.getLogger(__name__)
@@ -59,9 +59,13 @@ def document_sql_transform(spark: SparkSession, root: str, index: str = LISTING_
 
 
 def index_to_warehouse(spark: SparkSession, root: str, index: str = LISTING_INDEX,
-                       statement: str = DEFAULT_STATEMENT, target: str | None = None) -> DataFrame:
+                       statement: str = DEFAULT_STATEMENT, target: str | None = None,
+                       table: str | None = None) -> DataFrame:
     """Load an index into a warehouse table: scrub, drop and count malformed documents,
-    run the caller's statement over the loaded documents and overwrite the target by name.
+    run the caller's statement over the loaded documents and overwrite the target.
+
+    ``table`` names a catalog table, whose columns are matched by name. Without it the
+    Parquet folder ``target`` is replaced, by default one in the session's warehouse.
     """
     scanned = document_scan(spark, root, index)
     counts = D.load_counts(scanned).first()
@@ -76,6 +80,9 @@ def index_to_warehouse(spark: SparkSession, root: str, index: str = LISTING_INDE
     if not result.columns:
         # A command (for example an INSERT into a catalog table) has already run.
         return result
+    if table:
+        insert_overwrite_by_name(result, table)
+        return spark.table(table)
     return overwrite_table(result, target or f"{warehouse_folder(spark)}/listing_documents")
 
 

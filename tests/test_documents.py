@@ -24,6 +24,18 @@ def test_index_to_warehouse_matches_sql(spark, data_root, folder, scratch):
     assert_same(df, reference_sql("index_to_warehouse"), root)
 
 
+def test_index_overwrites_a_catalog_table_by_name(spark, sf001, scratch):
+    """The table's columns stand in another order than the statement's."""
+    spark.sql(f"CREATE TABLE exported_listings (title string, currency string, id string, seller_sku string) "
+              f"USING parquet LOCATION '{scratch}/exported'")
+    try:
+        for _ in range(2):
+            df = documents.index_to_warehouse(spark, sf001, table="exported_listings")
+        assert_same(df.select("id", "seller_sku", "title", "currency"), reference_sql("index_to_warehouse"), sf001)
+    finally:
+        spark.sql("DROP TABLE exported_listings")
+
+
 @pytest.mark.parametrize("name", ["listing_counts_publish", "listing_counts_reset", "listing_counts_refresh"])
 def test_listing_counter_jobs_match_sql(spark, sf001, scratch, name):
     df = getattr(listings, name)(spark, sf001, index=f"{scratch}/index")
