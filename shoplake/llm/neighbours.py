@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import stored
 
 PIVOTS = 256
+CANDIDATES_PER_PIVOT = 16
 PREFIX = 64
 RERANK_SHARE = 0.15
 NEIGHBOURS = 20
@@ -33,10 +34,21 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Up to ``count`` distinct vectors, those with the lowest hash, scaled to length one."""
-    rows = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(count).collect()
-    pivots = np.array([r.embedding for r in rows], np.float64)
-    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    """Up to ``count`` distinct vectors that point far apart, scaled to length one.
+
+    Each is the candidate farthest from those before it, so a large group of near copies gets few
+    pivots. The candidates are the vectors with the lowest hash.
+    """
+    rows = (vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding")
+            .limit(CANDIDATES_PER_PIVOT * count).collect())
+    candidates = np.array([r.embedding for r in rows], np.float64)
+    candidates /= np.linalg.norm(candidates, axis=1, keepdims=True)
+    chosen, nearest_cosine = [0], np.full(len(candidates), -np.inf)
+    while len(chosen) < min(count, len(candidates)):
+        nearest_cosine = np.maximum(nearest_cosine, candidates @ candidates[chosen[-1]])
+        nearest_cosine[chosen[-1]] = np.inf
+        chosen.append(int(nearest_cosine.argmin()))
+    return candidates[chosen]
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:

@@ -271,6 +271,21 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_reach_their_recall_among_near_copies(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(2000, 64))
+    vectors = np.vstack([vectors, vectors[7] + 0.1 * rng.normal(size=(1000, 64))])
+    vectors = rng.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -9
+    truth = np.argsort(-scores, axis=1, kind="stable")[:, :20]
+    assert np.mean([len(found[20 * k] & set(t.tolist())) / 20 for k, t in enumerate(truth)]) >= 0.9
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(3)
     words = [f"{a}{b}" for a in "abcdefgh" for b in "lmnopqrs"]
