@@ -1,13 +1,15 @@
 """Find benchmark items in a corpus, also with other numbers, names or units in them.
 
-Texts are turned into templates: numbers, units and names become typed placeholders. Windows of
-template tokens are matched by hash. A match with placeholders counts only if its slots are
-consistent: one value of the item always stands for the same value in the document, and the
-other way round.
+Windows of plain words find verbatim text. For the rest, texts are turned into templates: numbers,
+units and names become typed placeholders, and windows of template tokens are matched by hash. Where
+a window with placeholders matches, the whole item is laid over the document at that place: one value
+of the item must always stand for the same value in the document, and the other way round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml l s sec min h hr hrs day
 # Placeholders start with a letter that has no case and is rare in text.
 SLOTS = NUMBER, UNIT, NAME = "\u2135number", "\u2135unit", "\u2135name"
 # A capitalised word after a lower-case word, a number, a comma or another name; not a sentence's first word.
-A_NAME = r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}++"
+INNER_NAME = r" (?=\p{Lu}\p{Ll})(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}++"
 # What stands between words, unless it is a single space.
 BREAK = r"(?: ?+[^\p{L}\p{N} ]|  )[^\p{L}\p{N}]*+"
 
@@ -34,66 +36,129 @@ def _spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, r"[.,](?=[0-9])(?<=[0-9].)", ""), BREAK, " "))
 
 
+def _numbered(words: Column) -> Column:
+    """Lower-case words with placeholders for numbers and the units after them."""
+    numbered = F.lower(F.regexp_replace(words, r"[0-9](?<![^ ].)[^ ]*+", NUMBER))
+    return F.regexp_replace(numbered, rf"{NUMBER} (?:{'|'.join(UNITS)})(?![^ ])", f"{NUMBER} {UNIT}")
+
+
 def plain_tokens(text: str = "text") -> Column:
-    """A text's words and numbers, one for each token of its template."""
-    return _spaced(text_or_empty(text))
+    """A text's lower-case words and numbers, one for each token of its template."""
+    return F.split(F.lower(_spaced(text_or_empty(text))), " ")
 
 
 def template(text: str = "text") -> Column:
     """A text's lower-case words with placeholders for names, numbers and the units after numbers."""
-    words = _spaced(F.regexp_replace(text_or_empty(text), A_NAME, " " + NAME))
-    numbered = F.lower(F.regexp_replace(words, r"[0-9](?<![^ ].)[^ ]*+", NUMBER))
-    return F.regexp_replace(numbered, rf"{NUMBER} (?:{'|'.join(UNITS)})(?![^ ])", f"{NUMBER} {UNIT}")
+    return inner_slots(text)
+
+
+def inner_slots(text: str = "text") -> Column:
+    """A text's template in which the first words of sentences stay words."""
+    return F.split(_numbered(_spaced(F.regexp_replace(text_or_empty(text), INNER_NAME, " " + NAME))), " ")
+
+
+def windows(tokens: Column, length: int | Column, step: int = 1) -> Column:
+    """All windows of ``length`` tokens: an array of (at (from 0), window (a hash)), null if there are none."""
+    starts = F.sequence(F.lit(0), F.size(tokens) - length, F.lit(step))
+    found = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, length)).alias("window")))
+    return F.when(F.size(tokens) >= length, found)
+
 
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """Items that have words: (item_id, item_key, words, kinds, inner, length); length is that of their windows."""
+    return (benchmark.select("item_id", F.xxhash64("text").alias("item_key"), plain_tokens().alias("words"),
+                             template().alias("kinds"), inner_slots().alias("inner"))
+            .filter(F.size("words") >= WINDOW_TOKENS).withColumn("length", F.least(F.size("words"), F.lit(WINDOW_TOKENS))))
 
-def windows(texts: DataFrame, step: int) -> DataFrame:
-    """Explode (..., template) into one row per window: the other columns, at (from 0) and window (a hash).
 
-    Takes every ``step``-th window. Texts shorter than a window have none.
+def item_windows(items: DataFrame) -> DataFrame:
+    """All windows of plain words, and those template windows that have slots and six literal words at least.
+
+    ``free`` windows are plain words without a number, a unit or a name, apart from first words of sentences.
+    """
+    def slots(column: str) -> Column:
+        return F.size(F.filter(F.slice(column, F.col("w.at") + 1, F.col("length")), lambda t: t.isin(*SLOTS)))
+
+    def exploded(column: str) -> DataFrame:
+        return items.select("*", F.explode(windows(F.col(column), F.col("length"))).alias("w"))
+
+    few = WINDOW_TOKENS - slots("inner") >= MIN_LITERALS
+    plain = exploded("words").filter(few).select("item_id", "item_key", "w.window", F.col("w.at").alias("item_at"),
+                                     F.lit(True).alias("verbatim"), (slots("inner") == 0).alias("free"))
+    varied = (exploded("kinds").filter((slots("kinds") > 0) & (F.col("length") - slots("kinds") >= MIN_LITERALS))
+              .select("item_id", "item_key", "w.window", F.col("w.at").alias("item_at"), F.lit(False).alias("verbatim"),
+                      F.lit(False).alias("free")))
+    return plain.unionByName(varied).distinct()
+
+
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` applied to a value that is computed once."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _one_to_one(pairs: Column) -> Column:
+    """Whether each item value has one text value, and the other way round."""
+    return ((F.size(F.array_distinct(pairs["item"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["text"])) == F.size(pairs)))
+
+
+def consistent_places(places: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Those (text_key, item_key, start) where an item, laid over the text from start, has consistent slots.
+
+    Only tokens in matching runs of a window's length count. Unless a window is there verbatim, they
+    must be more than half of the item. A unit is compared together with its number.
     """
-    others = [c for c in texts.columns if c != "template"]
-    split = texts.select(*others, F.split("template", " ").alias("parts"))
-    starts = F.sequence(F.lit(0), F.size("parts") - WINDOW_TOKENS, F.lit(step))
-    found = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("parts", i + 1, WINDOW_TOKENS)).alias("window")))
-    return split.select(*others, F.inline(F.when(F.size("parts") >= WINDOW_TOKENS, found)))
+    keys = stored(places.select("text_key").distinct(), "benchmark-texts")
+    texts = (docs.select(F.xxhash64("text").alias("text_key"), "text")
+             .join(broadcast_if_small(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
+             .select("text_key", plain_tokens().alias("text_words"), template().alias("text_kinds")))
+    own = items.select("item_key", "words", "kinds", "length").dropDuplicates(["item_key"])
+    size, length, start = F.size("words"), F.col("length"), F.col("start")
+
+    def equal(i: Column) -> Column:
+        return (F.get("kinds", i).eqNullSafe(F.get("text_kinds", start + i))
+                | F.get("words", i).eqNullSafe(F.get("text_words", start + i)))
 
+    def value(words: str, i: Column, at: Column) -> Column:
+        return F.when(F.get("kinds", i) == UNIT, F.concat_ws(" ", F.get(words, at - 1), F.get(words, at))).otherwise(F.get(words, at))
 
-def slot_pattern(tokens: Column, kinds: Column, at: Column) -> Column:
-    """Which slots of a window hold equal values: for each slot, where its value first occurs."""
-    of = F.arrays_zip(F.slice(F.split(tokens, " "), at + 1, WINDOW_TOKENS).alias("value"),
-                      F.slice(F.split(kinds, " "), at + 1, WINDOW_TOKENS).alias("kind"))
-    values = F.transform(F.filter(of, lambda t: t["kind"].isin(*SLOTS)), lambda t: F.lower(t["value"]))
-    return F.transform(values, lambda v: F.array_position(values, v))
+    def consistent(covered: Column) -> Column:
+        slots = F.filter(covered, lambda i: F.get("kinds", i).isin(*SLOTS))
+        pairs = F.transform(slots, lambda i: F.struct(value("words", i, i).alias("item"), value("text_words", i, start + i).alias("text")))
+        return (F.col("verbatim") | (2 * F.size(covered) > size)) & _with(F.array_distinct(pairs), _one_to_one)
 
+    def covered(marks: Column) -> Column:
+        runs = F.filter(F.sequence(F.lit(0), size - length), lambda i: F.substring(marks, i + 1, length) == F.repeat(F.lit("="), length))
+        return F.array_distinct(F.flatten(F.transform(runs, lambda i: F.sequence(i, i + length - 1))))
 
-def item_windows(benchmark: DataFrame) -> DataFrame:
-    """All windows of the benchmark items but those with fewer than six literal words."""
-    texts = benchmark.select("item_id", plain_tokens().alias("tokens"), template().alias("kinds"), template().alias("template"))
-    slots = F.size(F.filter(F.slice(F.split("kinds", " "), F.col("at") + 1, WINDOW_TOKENS), lambda t: t.isin(*SLOTS)))
-    return (windows(texts, 1).withColumn("slots", slots).filter(F.col("slots") <= WINDOW_TOKENS - MIN_LITERALS)
-            .select("item_id", "window", "slots",
-                    slot_pattern(F.col("tokens"), F.col("kinds"), F.col("at")).alias("item_pattern")).distinct())
+    marks = F.array_join(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.when(equal(i), "=").otherwise("-")), "")
+    return (places.join(texts, "text_key").join(F.broadcast(own), "item_key")
+            .filter(_with(marks, lambda m: _with(covered(m), consistent))).select("text_key", "item_key", "start"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold text of a benchmark item: (doc_id, text_key, item_id, windows).
 
-    Every fifth window of a document is compared with all windows of the items, so any shared run
-    of 14 template tokens is found; items shorter than a window are not. ``windows`` counts the
-    matches and text_key is a hash of the text. Punctuation and white space don't matter. Null and short texts match nothing; repeated rows are counted
-    together; an empty benchmark matches nothing.
+    Every fifth window of a document is compared with all windows of the items; items shorter than a
+    window are not found.
+    ``windows`` counts the places in the text where a window matches and text_key is a hash of the
+    text. Punctuation and white space don't matter. Null texts match nothing; repeated rows are
+    counted together; an empty benchmark matches nothing.
     """
-    items = stored(item_windows(benchmark), "benchmark-windows")
-    key = F.xxhash64("text").alias("text_key")
-    texts = docs.select("doc_id", key, template().alias("template"))
-    found = stored(windows(texts, STEP_TOKENS).join(broadcast_if_small(items), "window"), "benchmark-hits")
-    slotted = found.filter(F.col("slots") > 0)
-    tokens = (docs.select(key, "text").join(slotted.select("text_key").distinct(), "text_key", "left_semi")
-              .dropDuplicates(["text_key"]).select("text_key", plain_tokens().alias("tokens"), template().alias("kinds")))
-    pattern = slot_pattern(F.col("tokens"), F.col("kinds"), F.col("at"))
-    same = slotted.join(tokens, "text_key").filter(pattern == F.col("item_pattern"))
-    sure = found.filter(F.col("slots") == 0).unionByName(same.select(found.columns))
-    return sure.groupBy("doc_id", "text_key", "item_id").agg(F.count("*").alias("windows"))
+    items = stored(benchmark_items(benchmark), "benchmark-items")
+    known = stored(item_windows(items), "benchmark-windows")
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_tokens().alias("words"), template().alias("kinds"))
+    sought = [(c, n) for n in lengths or [WINDOW_TOKENS] for c in ("words", "kinds") if c == "words" or n > MIN_LITERALS]
+    hits = None
+    for column, length in sought:
+        part = texts.select("doc_id", "text_key", F.inline(windows(F.col(column), length, STEP_TOKENS)))
+        hits = part if hits is None else hits.unionByName(part)
+    found = stored(hits.join(broadcast_if_small(known), "window").withColumn("start", F.col("at") - F.col("item_at")), "benchmark-hits")
+    slotted = found.filter(~F.col("free"))
+    places = slotted.groupBy("text_key", "item_key", "start").agg(F.max("verbatim").alias("verbatim"))
+    sure = found.filter("free").unionByName(
+        slotted.join(consistent_places(places, docs, items), ["text_key", "item_key", "start"], "left_semi").select(found.columns))
+    return sure.groupBy("doc_id", "text_key", "item_id").agg(F.countDistinct("at").alias("windows"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

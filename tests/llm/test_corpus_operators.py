@@ -205,6 +205,24 @@ def test_inconsistent_slots_do_not_match(spark):
     assert [r.doc_id for r in decontamination.benchmark_matches(docs, benchmark).collect()] == [0]
 
 
+def leaked(spark, items, texts):
+    """Numbers of the texts that hold an item."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted({r.doc_id for r in decontamination.benchmark_matches(docs, benchmark).collect()})
+
+
+def test_slots_are_consistent_over_most_of_an_item(spark):
+    item = ("Salem is a city in the state of Illinois and has a population of many thousands who mostly work on farms "
+            "near the river, while others travel from Salem to the coast for the summer and return when the leaves fall")
+    page = "We know that it is a city in the state of Oregon and has a good market where people meet"
+    other = item.replace("Illinois", "Ohio")
+    texts = ["so " * n + page for n in range(5)] + [other.replace("Salem", "Dover"), item]
+    assert leaked(spark, [item], texts) == [5, 6]
+    trip = "we took the train from Boston to see them and then went back to Boston to see her again"
+    assert leaked(spark, [trip], [trip.replace("Boston", "Denver"), trip.replace("Boston", "Denver", 1).replace("Boston", "Austin")]) == [0]
+
+
 def test_url_rules_and_reputation(spark):
     bad = [(k, f"http://shop.bad.example/{k}", True) for k in range(40)]
     good = [(100 + k, f"http://h{k}.fine.example/x", False) for k in range(40)]
