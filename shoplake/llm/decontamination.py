@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import broadcast_if_small, documents, stored, text_or_empty
 
 WINDOW_TOKENS = 10
-STEP_TOKENS = 5
 MIN_LITERALS = 6
 # Units that can follow a number: length, mass, volume, time, money.
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml l s sec min h hr hrs day days week weeks month months year "
@@ -57,9 +56,9 @@ def inner_slots(text: str = "text") -> Column:
     return F.split(_numbered(_spaced(F.regexp_replace(text_or_empty(text), INNER_NAME, " " + NAME))), " ")
 
 
-def windows(tokens: Column, length: int | Column, step: int = 1) -> Column:
+def windows(tokens: Column, length: int | Column) -> Column:
     """All windows of ``length`` tokens: an array of (at (from 0), window (a hash)), null if there are none."""
-    starts = F.sequence(F.lit(0), F.size(tokens) - length, F.lit(step))
+    starts = F.sequence(F.lit(0), F.size(tokens) - length)
     found = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, length)).alias("window")))
     return F.when(F.size(tokens) >= length, found)
 
@@ -68,7 +67,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """Items that have words: (item_id, item_key, words, kinds, inner, length); length is that of their windows."""
     return (benchmark.select("item_id", F.xxhash64("text").alias("item_key"), plain_tokens().alias("words"),
                              template().alias("kinds"), inner_slots().alias("inner"))
-            .filter(F.size("words") >= WINDOW_TOKENS).withColumn("length", F.least(F.size("words"), F.lit(WINDOW_TOKENS))))
+            .filter(F.col("words")[0] != "").withColumn("length", F.least(F.size("words"), F.lit(WINDOW_TOKENS))))
 
 
 def item_windows(items: DataFrame) -> DataFrame:
@@ -138,8 +137,8 @@ def consistent_places(places: DataFrame, docs: DataFrame, items: DataFrame) -> D
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold text of a benchmark item: (doc_id, text_key, item_id, windows).
 
-    Every fifth window of a document is compared with all windows of the items; items shorter than a
-    window are not found.
+    Every window of a document is compared with all windows of the items; an item shorter than a
+    window is one window of its own length, so an item of one word is found wherever that word is.
     ``windows`` counts the places in the text where a window matches and text_key is a hash of the
     text. Punctuation and white space don't matter. Null texts match nothing; repeated rows are
     counted together; an empty benchmark matches nothing.
@@ -151,7 +150,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sought = [(c, n) for n in lengths or [WINDOW_TOKENS] for c in ("words", "kinds") if c == "words" or n > MIN_LITERALS]
     hits = None
     for column, length in sought:
-        part = texts.select("doc_id", "text_key", F.inline(windows(F.col(column), length, STEP_TOKENS)))
+        part = texts.select("doc_id", "text_key", F.inline(windows(F.col(column), length)))
         hits = part if hits is None else hits.unionByName(part)
     found = stored(hits.join(broadcast_if_small(known), "window").withColumn("start", F.col("at") - F.col("item_at")), "benchmark-hits")
     slotted = found.filter(~F.col("free"))

@@ -212,6 +212,12 @@ def leaked(spark, items, texts):
     return sorted({r.doc_id for r in decontamination.benchmark_matches(docs, benchmark).collect()})
 
 
+def test_short_questions_are_found_at_every_position(spark):
+    items = ["Which planet in our solar system has the most moons?", "Who wrote the old song?", "", None]
+    texts = ["so " * n + item + " he asked" for n in range(5) for item in items[:2]] + ["who wrote the new song", "", None]
+    assert leaked(spark, items, texts) == list(range(10))
+
+
 def test_slots_are_consistent_over_most_of_an_item(spark):
     item = ("Salem is a city in the state of Illinois and has a population of many thousands who mostly work on farms "
             "near the river, while others travel from Salem to the coast for the summer and return when the leaves fall")
