@@ -47,8 +47,9 @@ def plain_tokens(text: str = "text") -> Column:
 
 
 def template(text: str = "text") -> Column:
-    """A text's lower-case words with placeholders for names, numbers and the units after numbers."""
-    return inner_slots(text)
+    """A text's lower-case words with placeholders for capitalised words, numbers and the units after numbers."""
+    words = F.concat(F.lit(" "), _spaced(text_or_empty(text)))
+    return F.split(F.ltrim(_numbered(F.regexp_replace(words, r" \p{Lu}\p{Ll}[^ ]*+", " " + NAME))), " ")
 
 
 def inner_slots(text: str = "text") -> Column:

@@ -218,6 +218,12 @@ def test_short_questions_are_found_at_every_position(spark):
     assert leaked(spark, items, texts) == list(range(10))
 
 
+def test_names_that_start_sentences_can_differ(spark):
+    item = "Tom has 3 apples. Anna has 5 pears. Ben has 7 plums. Who has the most fruit?"
+    other = item.replace("Tom", "Lea").replace("Anna", "Paul").replace("Ben", "Mia")
+    assert leaked(spark, [item], ["well " * n + other for n in range(5)]) == list(range(5))
+
+
 def test_slots_are_consistent_over_most_of_an_item(spark):
     item = ("Salem is a city in the state of Illinois and has a population of many thousands who mostly work on farms "
             "near the river, while others travel from Salem to the coast for the summer and return when the leaves fall")
