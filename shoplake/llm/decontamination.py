@@ -82,8 +82,7 @@ def item_windows(items: DataFrame) -> DataFrame:
     def exploded(column: str) -> DataFrame:
         return items.select("*", F.explode(windows(F.col(column), F.col("length"))).alias("w"))
 
-    few = WINDOW_TOKENS - slots("inner") >= MIN_LITERALS
-    plain = exploded("words").filter(few).select("item_id", "item_key", "w.window", F.col("w.at").alias("item_at"),
+    plain = exploded("words").select("item_id", "item_key", "w.window", F.col("w.at").alias("item_at"),
                                      F.lit(True).alias("verbatim"), (slots("inner") == 0).alias("free"))
     varied = (exploded("kinds").filter((slots("kinds") > 0) & (F.col("length") - slots("kinds") >= MIN_LITERALS))
               .select("item_id", "item_key", "w.window", F.col("w.at").alias("item_at"), F.lit(False).alias("verbatim"),

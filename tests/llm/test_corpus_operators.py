@@ -224,6 +224,11 @@ def test_names_that_start_sentences_can_differ(spark):
     assert leaked(spark, [item], ["well " * n + other for n in range(5)]) == list(range(5))
 
 
+def test_questions_full_of_numbers_are_found_verbatim(spark):
+    item = "Find the mean of 4, 8, 15, 16, 23 and 42."
+    assert leaked(spark, [item], ["now " * n + item for n in range(5)] + [item.replace("15", "14").replace("8", "9")]) == list(range(5))
+
+
 def test_slots_are_consistent_over_most_of_an_item(spark):
     item = ("Salem is a city in the state of Illinois and has a population of many thousands who mostly work on farms "
             "near the river, while others travel from Salem to the coast for the summer and return when the leaves fall")
