@@ -70,7 +70,7 @@ def chunks(text: str, size: int = CHUNK) -> Iterator[str]:
 
 
 class Encoder:
-    """Encodes texts part by part, remembering the ids of short parts seen before."""
+    """Encodes texts part by part, remembering the ids of the first short parts it sees."""
 
     def __init__(self, model: bytes):
         import regex
@@ -85,16 +85,15 @@ class Encoder:
 
     def _encode(self, text: str) -> np.ndarray:
         parts = self.split(text)
-        if len(self.known) > CACHED_PARTS:
-            self.known.clear()
         new = list(set(parts).difference(self.known))
         if new:
             as_pieces = [part.encode().decode("latin-1").translate(self.characters) for part in new]
             for part, ids in zip(new, self.pieces.encode(as_pieces, num_threads=1)):
                 self.known[part] = array("i", ids).tobytes()
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32)
+        full = len(self.known) > CACHED_PARTS
         for part in new:
-            if len(part) > CACHED_LENGTH:
+            if full or len(part) > CACHED_LENGTH:
                 del self.known[part]
         return ids
 

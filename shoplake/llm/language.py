@@ -10,24 +10,28 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import documents, stored
+from shoplake.llm.common import broadcast_if_small, documents, stored, with_columns_replaced
 
 TRAINING_DOCS = 500
 TRAINING_PASSES = 2
+# By default a language must be more probable than all others together.
+LEAST_SCORE = 0.5
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
+# Longer words are scored one by one, with rescaling; training, which needs both passes, cuts them.
 MAX_WORD = 48
-MAX_PIECE = 12
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 WORDS_AT_ONCE = 4096
 PREFIX = -2
 # Probability mass kept for characters that the vocabulary lacks, and for pieces never seen.
@@ -39,16 +43,15 @@ def vocabulary(path: str) -> list[str]:
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(k) for k in range(model.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= MAX_PIECE and p == p.lower()
-                   and p.removeprefix(WORD_START).isalpha()})
+    return sorted({p for p in pieces if p == p.lower() and p.removeprefix(WORD_START).isalpha()})
 
 
 def words(text: str | None) -> list[str]:
-    """Runs of letters in lower case; a run of over 48 letters is cut into parts."""
+    """Runs of letters in lower case; other characters, such as ½ or ², part them."""
     found = WORD.findall((text or "").lower())
-    if any(len(w) > MAX_WORD for w in found):
-        found = [w[k:k + MAX_WORD] for w in found for k in range(0, len(w), MAX_WORD)]
-    return found
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def piece_index(pieces: list[str]) -> dict[str, int]:
@@ -104,8 +107,36 @@ class Lattice:
         return total
 
 
+def long_word_score(word: str, index: dict[str, int], probabilities: np.ndarray) -> np.ndarray:
+    """As word_scores for one word of any length: totals are rescaled as they would become too small."""
+    marked = WORD_START + word
+    totals, scale = {0: np.ones(probabilities.shape[1])}, np.zeros(probabilities.shape[1])
+    for start in range(len(marked)):
+        now = totals.pop(start)
+        if start % MAX_WORD == 0:
+            scale, totals = scale + np.log(now), {at: t / now for at, t in totals.items()}
+            now = np.ones_like(now)
+        if index.get(marked[start], PREFIX) == PREFIX:
+            totals[start + 1] = totals.get(start + 1, 0) + now * probabilities[-1]
+        for end in range(start + 1, len(marked) + 1):
+            piece = index.get(marked[start:end])
+            if piece is None:
+                break
+            if piece != PREFIX:
+                totals[end] = totals.get(end, 0) + now * probabilities[piece]
+    return scale + np.log(totals[len(marked)])
+
+
 def word_scores(some: list[str], index: dict[str, int], probabilities: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language, summed over all segmentations."""
+    lengthy = [k for k, word in enumerate(some) if len(word) > MAX_WORD]
+    if lengthy:
+        scores = np.empty((len(some), probabilities.shape[1]))
+        scores[lengthy] = [long_word_score(some[k], index, probabilities) for k in lengthy]
+        others = np.setdiff1d(np.arange(len(some)), lengthy)
+        if len(others):
+            scores[others] = word_scores([some[k] for k in others], index, probabilities)
+        return scores
     lattice = Lattice(some, index)
     total = lattice.forward(probabilities[lattice.piece])
     return np.log(np.maximum(total[lattice.lengths, np.arange(len(some))], 1e-300))
@@ -136,8 +167,8 @@ def train(docs: DataFrame, vocabulary_file: str, docs_per_language: int = TRAINI
     """Learn piece probabilities from labelled documents (text, lang).
 
     Uses at most ``docs_per_language`` documents of each language, those with the lowest hash of
-    their text. Their distinct words are counted, and each pass re-estimates the probabilities
-    from the expected piece counts over all segmentations. What reaches the driver is one number
+    their text. Their distinct words are counted (words over 48 letters in parts), and each pass
+    re-estimates the probabilities from the expected piece counts over all segmentations. What reaches the driver is one number
     per piece and language. Rows without text or language teach nothing.
     """
     pieces = vocabulary(vocabulary_file)
@@ -148,9 +179,10 @@ def train(docs: DataFrame, vocabulary_file: str, docs_per_language: int = TRAINI
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"lang": batch["lang"], "word": batch["text"].map(words)}).explode("word").dropna()
+            parts = batch["text"].map(lambda text: [w[k:k + MAX_WORD] for w in words(text) for k in range(0, len(w), MAX_WORD)])
+            yield pd.DataFrame({"lang": batch["lang"], "word": parts}).explode("word").dropna()
 
-    counts = stored(labelled.join(sample, ["lang", "order"]).select("lang", "text")
+    counts = stored(labelled.join(broadcast_if_small(stored(sample, "language-sample")), ["lang", "order"]).select("lang", "text")
                     .mapInPandas(split, "lang string, word string").groupBy("lang", "word").count(), "language-words")
     languages = [r.lang for r in counts.select("lang").distinct().orderBy("lang").collect()]
     table = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
@@ -188,26 +220,24 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = piece_index(pieces)
-        known: dict[str, int] = {}
-        scores = np.empty((0, len(languages)))
+        known: dict[str, int] = {}  # the first words seen, as frequent ones come early
+        scores = np.empty((CACHED_WORDS, len(languages)))
         for texts in batches:
             rows = []
             for text in texts:
-                found = words(text) if languages else []
-                new = list(set(found).difference(known))
-                if len(known) + len(new) > CACHED_WORDS:
-                    known, scores, new = {}, scores[:0], list(set(found))
-                if new:
-                    known.update(zip(new, range(len(known), len(known) + len(new))))
-                    while len(scores) < len(known):
-                        scores = np.resize(scores, (max(4096, 2 * len(known)), len(languages)))
-                    for k in range(0, len(new), WORDS_AT_ONCE):
-                        part = new[k:k + WORDS_AT_ONCE]
-                        scores[known[part[0]]:known[part[-1]] + 1] = word_scores(part, index, table)
-                if not found:
+                old = Counter(words(text) if languages else [])
+                if not old:
                     rows.append((UNKNOWN, 0.0))
                     continue
-                total = scores[np.fromiter(map(known.__getitem__, found), int, len(found))].sum(axis=0)
+                new = {word: old.pop(word) for word in set(old).difference(known)}
+                total = np.fromiter(old.values(), float) @ scores[np.fromiter(map(known.__getitem__, old), int)]
+                for part in batched(new, WORDS_AT_ONCE):
+                    fresh = word_scores(list(part), index, table)
+                    total += np.array([new[word] for word in part]) @ fresh
+                    for word, score in zip(part, fresh):
+                        if len(known) < CACHED_WORDS and len(word) <= MAX_WORD:
+                            scores[len(known)] = score
+                            known[word] = len(known)
                 best = int(total.argmax())
                 rows.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
@@ -222,17 +252,22 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def in_known_language(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
-    """Keep documents whose language can be told; drop those that are null or have no letter.
+def in_known_language(docs: DataFrame, languages: Collection[str] | None = None, least_score: float = LEAST_SCORE,
+                      vocabulary_file: str | None = None) -> DataFrame:
+    """Keep documents in one of the wanted languages, and fill in their lang where it is null.
 
-    Learns from the lang column of the same documents. If none of them is labelled, no language
-    is known and none is rejected for it: only texts without a letter go.
+    Learns from the lang column of the same documents and wants all of its languages by default.
+    A document goes if its text is null or has no letter, if its most probable language isn't
+    wanted, or if that language's score is below ``least_score``. If no document is labelled, no
+    language is known and none is rejected for it: only texts without a letter go.
     """
     model = train(docs, vocabulary_file or default_vocabulary())
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
+    wanted = model.languages if languages is None else list(languages)
     judged = identify(docs.select(F.struct("*").alias("row"), "text"), model)
-    return judged.filter(F.col("lang_pred") != UNKNOWN).select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+    kept = judged.filter(F.col("lang_pred").isin(wanted) & (F.col("score") >= least_score))
+    return with_columns_replaced("row", kept, docs.columns, lang=F.coalesce("row.lang", "lang_pred")).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,9 @@ from shoplake.session import job_folder
 
 END_ID = 2
 BLOCK_IDS = 1 << 16
-CACHED_WORDS = 900_000
+# Words remembered by a worker, and the longest one worth remembering: tens of megabytes at most.
+CACHED_WORDS = 250_000
+CACHED_LENGTH = 24
 # Letters followed by ASCII marks; an apostrophe may start a token of its own kind.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 BLOCKS = "part int, block int, before long, doc_ids array<long>, lengths array<long>, words binary"
@@ -38,7 +40,10 @@ def is_plain(word: str) -> bool:
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+    """Encodes texts word by word, remembering the ids of short words seen before.
+
+    The first words fill the memory, as frequent words come early; later ones are forgotten after
+    their text, so a worker's memory is bounded also by texts without spaces.
 
     Fits byte-level tokenizers that drop white space before splitting, so that no token reaches
     over a space or a line feed, that part letters from marks, and that lower-case texts; then the
@@ -55,8 +60,8 @@ class WordEncoder:
         self.of_words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, parts: set[str]) -> None:
-        """Encode new parts; one that is a word and marks is put together from the two."""
+    def _learn(self, parts: set[str]) -> set[str]:
+        """Encode new parts; one that is a word and marks is put together from the two. Returns all it learned."""
         joined = [m for m in map(WORD_AND_MARKS.fullmatch, parts) if m and is_plain(m[1])]
         single = parts.difference(m[0] for m in joined)
         single.update(piece for m in joined for piece in m.groups() if piece not in self.known)
@@ -66,18 +71,22 @@ class WordEncoder:
                 self.known[part] = array("I", found.ids).tobytes()
         for m in joined:
             self.known[m[0]] = self.known[m[1]] + self.known[m[2]]
+        return single | parts
 
     def encode(self, text: str | None) -> np.ndarray:
         text = (text or "").replace("\n", " ")
         if "<|" not in text:  # may start a special token, which is told apart by case
             text = text.encode().lower().decode()
         parts = text.split(" ")
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         new = set(parts).difference(self.known)
         if new:
-            self._learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
+            new = self._learn(new)
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32)
+        full = len(self.known) > CACHED_WORDS
+        for part in new:
+            if full or len(part) > CACHED_LENGTH:
+                del self.known[part]
+        return ids
 
 
 def _encoder(path: str) -> WordEncoder:
