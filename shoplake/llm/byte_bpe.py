@@ -136,8 +136,10 @@ def decode(rows: DataFrame, ranks_file: str | None = None) -> DataFrame:
         back = {ord(c): b for b, c in enumerate(byte_characters())}
         tokens = [pieces.id_to_piece(k).translate(back).encode("latin-1") for k in range(len(pieces) - 1)]
         for batch in batches:
-            yield pa.array([None if ids is None else b"".join(map(tokens.__getitem__, ids))
-                            for ids in (row.as_py() for row in batch)], pa.binary())
+            ids = batch.flatten().to_numpy()
+            ends = np.cumsum(batch.value_lengths().fill_null(0).to_numpy()).tolist()
+            yield pa.array([b"".join(map(tokens.__getitem__, ids[a:b].tolist())) if valid else None
+                            for a, b, valid in zip([0, *ends], ends, batch.is_valid().to_pylist())], pa.binary())
 
     return rows.withColumn("decoded", bytes_of("ids"))
 
