@@ -248,17 +248,21 @@ def trailing_order_counts(wh: Warehouse, at="2021-09-01 00:00:00") -> DataFrame:
     in two steps (per listing and order, then per listing) so no distinct-set state
     is held per listing.
     """
+    def build():
+        end = ts_literal(at)
+        created = F.col("created_date")
+        orders = (current_orders(wh).where((created > end - F.expr("INTERVAL 30 DAYS")) & (created <= end))
+                  .select(F.col("id").alias("customer_order_id"), "created_date"))
+        lines = (current_lines(wh).where(F.col("listing_id").isNotNull())
+                 .select("listing_id", "customer_order_id"))
+        return count_in_windows(lines.join(orders, "customer_order_id"), at)
+    return wh.derived(("trailing_order_counts", str(at)), build)
+
+
+def count_in_windows(lines: DataFrame, at) -> DataFrame:
+    """Distinct orders per listing in four windows up to ``at``; ``lines`` hold a listing's lines of 30 days."""
     end = ts_literal(at)
-    start = end - F.expr("INTERVAL 30 DAYS")
-    orders = (current_orders(wh)
-              .where(F.col("created_date").isNotNull()
-                     & (F.col("created_date") > start) & (F.col("created_date") <= end))
-              .select(F.col("id").alias("customer_order_id"), "created_date"))
-    lines = (current_lines(wh).where(F.col("listing_id").isNotNull())
-             .select("listing_id", "customer_order_id"))
-    per_order = (lines.join(orders, "customer_order_id")
-                 .groupBy("listing_id", "customer_order_id")
-                 .agg(F.max("created_date").alias("created_date")))
+    per_order = lines.groupBy("listing_id", "customer_order_id").agg(F.max("created_date").alias("created_date"))
 
     def within(interval: str):
         return F.count_if(F.col("created_date") > end - F.expr(f"INTERVAL {interval}"))

@@ -59,6 +59,15 @@ def latest_version(df: DataFrame, key: str = "id",
     return pick_version(df, key, list(order_by), newest=True)
 
 
+def newest(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """The newest version per id of stored and new rows.
+
+    It is idempotent and order-free, so replays, late arrivals and any batch split give the
+    same table.
+    """
+    return latest_version(rows if stored is None else stored.unionByName(rows))
+
+
 def earliest_version(df: DataFrame, key: str = "id",
                      order_by: Sequence[str] = ("modified_date", "dt")) -> DataFrame:
     """The oldest version of each ``key``: smallest ``order_by`` columns, then the rest."""

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import documents as D
+from shoplake.operators.daily_load import loaded_warehouse
 from shoplake.operators.metrics import trailing_order_counts
 from shoplake.session import job_folder
 from shoplake.sinks.documents import KEY, DocumentIndex
+from shoplake.sinks.tables import TableVersions
 from shoplake.sources.documents import document_scan
 from shoplake.sources.tables import Warehouse
 
@@ -31,8 +33,10 @@ def listing_index(spark: SparkSession, root: str, index: str | None = None) -> D
     return target
 
 
-def counter_updates(spark: SparkSession, root: str, at=DEFAULT_AT) -> DataFrame:
-    counts = trailing_order_counts(Warehouse(spark, root), at)
+def counter_updates(spark: SparkSession, root: str, at=DEFAULT_AT, stored: str | None = None) -> DataFrame:
+    """Fresh counters by document id; from the tables of the nightly load in ``stored``, if given."""
+    wh = loaded_warehouse(TableVersions(spark, stored), root) if stored else Warehouse(spark, root)
+    counts = trailing_order_counts(wh, at)
     return counts.select(F.col("id").alias(KEY), *D.COUNTERS)
 
 
@@ -56,21 +60,24 @@ def _view(docs: DataFrame) -> DataFrame:
                          for c in OUTPUT[1:]])
 
 
-def listing_counts_publish(spark: SparkSession, root: str, at=DEFAULT_AT, index: str | None = None) -> DataFrame:
+def listing_counts_publish(spark: SparkSession, root: str, at=DEFAULT_AT, index: str | None = None,
+                           stored: str | None = None) -> DataFrame:
     """Publish trailing order counters onto the listing index; returns the documents after it."""
     target = listing_index(spark, root, index)
-    return _view(publish(target, counter_updates(spark, root, at)))
+    return _view(publish(target, counter_updates(spark, root, at, stored)))
 
 
-def listing_counts_reset(spark: SparkSession, root: str, at=DEFAULT_AT, index: str | None = None) -> DataFrame:
+def listing_counts_reset(spark: SparkSession, root: str, at=DEFAULT_AT, index: str | None = None,
+                         stored: str | None = None) -> DataFrame:
     """Zero the counters of listings without an order in the last 30 days."""
     target = listing_index(spark, root, index)
-    return _view(reset_stale(target, counter_updates(spark, root, at)))
+    return _view(reset_stale(target, counter_updates(spark, root, at, stored)))
 
 
-def listing_counts_refresh(spark: SparkSession, root: str, at=DEFAULT_AT, index: str | None = None) -> DataFrame:
+def listing_counts_refresh(spark: SparkSession, root: str, at=DEFAULT_AT, index: str | None = None,
+                           stored: str | None = None) -> DataFrame:
     """The daily counter job: publish fresh counts, then zero the stale listings."""
     target = listing_index(spark, root, index)
-    updates = counter_updates(spark, root, at)
+    updates = counter_updates(spark, root, at, stored)
     publish(target, updates)
     return _view(reset_stale(target, updates))

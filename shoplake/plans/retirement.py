@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.dates import as_date
 from shoplake.operators import rules as R
+from shoplake.operators.daily_load import loaded_warehouse
 from shoplake.operators.metrics import DEFAULT_AS_OF
 from shoplake.session import job_folder, shared_folder, warehouse_folder
-from shoplake.sinks.tables import append_new_keys, replace_partition, read_or_none
+from shoplake.sinks.tables import TableVersions, append_new_keys, replace_partition, read_or_none
 from shoplake.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,11 +84,12 @@ def rule_batch(wh: Warehouse, changed_on, as_of, rules: DataFrame | None = None)
 
 def daily_rule_batch(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF, as_of=DEFAULT_AS_OF,
                      results: str | None = None, materialize: bool = False,
-                     rules: DataFrame | None = None) -> DataFrame:
+                     rules: DataFrame | None = None, stored: str | None = None) -> DataFrame:
     """Run the day's changed rules and append their candidates to the results table.
 
     ``rules`` is the rule table as read from the operations database; by default the
-    warehouse's copy.
+    warehouse's copy. ``stored`` is the folder of the nightly load, whose current-state tables and
+    last order days then replace those derived from the logs.
 
     All rules form one plan in which shared subplans (current-state tables, the
     windowed version choices of every window, the last order day) run once. With
@@ -96,7 +98,8 @@ def daily_rule_batch(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF, a
     checkpointed once so the append and the returned frame do not recompute them.
     """
     shared_folder(spark)
-    rows = rule_batch(Warehouse(spark, root, materialize=materialize), changed_on, as_of, rules).checkpoint(eager=True)
+    wh = loaded_warehouse(TableVersions(spark, stored), root) if stored else Warehouse(spark, root, materialize=materialize)
+    rows = rule_batch(wh, changed_on, as_of, rules).checkpoint(eager=True)
     rows.write.mode("append").parquet(results or f"{warehouse_folder(spark)}/retirements")
     return rows
 

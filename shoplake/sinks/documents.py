@@ -2,18 +2,20 @@
 
 ``index`` writes whole documents (a document replaces any earlier one with the same
 id, absent fields are gone); ``upsert`` updates only the supplied fields by id, keeps
-every other field, and inserts unknown ids. Both compute the next version with one
-shuffle join of the current contents against the incoming rows and write it to a new
-folder, so a reader of the current version is never disturbed and a rerun with the
-same input produces the same contents. ``search_index_write`` is the same operation
+every other field, and inserts unknown ids. Both read and rewrite only the parts of the
+index that hold the incoming ids, into new folders, so a reader of the current version is
+never disturbed and a rerun with the same input produces the same contents. ``search_index_write`` is the same operation
 against a live index through the Elasticsearch connector.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.session import shared_folder
 from shoplake.sinks.tables import TableVersions
 
 KEY = "_id"
@@ -27,10 +29,11 @@ class DocumentIndex:
     def current(self) -> DataFrame | None:
         return self.versions.current()
 
-    def contents(self, like: DataFrame) -> DataFrame:
-        """The current documents, or an empty frame shaped like ``like`` for a new index."""
-        current = self.current()
-        return current if current is not None else self.spark.createDataFrame([], like.schema)
+    def _write(self, rows: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        draft = self.versions.draft()
+        draft.merge(rows, KEY, combine)
+        draft.commit()
+        return draft.table()
 
     def index(self, docs: DataFrame) -> DataFrame:
         """Write whole documents by id; creates the index when missing.
@@ -40,9 +43,16 @@ class DocumentIndex:
         if KEY not in docs.columns:
             docs = docs.withColumn(KEY, F.lit(None).cast("string"))
         generated = docs.where(F.col(KEY).isNull()).withColumn(KEY, F.expr("uuid()"))
+        shared_folder(self.spark)
+        generated = generated.checkpoint()  # a repeated task must not invent other ids
         docs = docs.where(F.col(KEY).isNotNull()).dropDuplicates([KEY]).unionByName(generated)
-        kept = self.contents(docs).join(docs.select(KEY), KEY, "left_anti")
-        return self.versions.write(kept.unionByName(docs, allowMissingColumns=True))
+
+        def replaced(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            if old is None:
+                return new
+            return old.join(new.select(KEY), KEY, "left_anti").unionByName(new, allowMissingColumns=True)
+
+        return self._write(docs, replaced)
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Set the update's fields by id (a null update value keeps the old one).
@@ -51,25 +61,17 @@ class DocumentIndex:
         """
         updates = (updates.groupBy(KEY).agg(F.max(F.struct(*[F.col(f"`{c}`") for c in updates.columns])).alias("row"))
                    .select("row.*"))
-        current = self.current()
-        if current is None:
-            return self.versions.write(updates)
-        fields = [c for c in updates.columns if c != KEY]
-        old = current.alias("old")
-        new = updates.alias("new")
-        merged = old.join(new, F.col(f"old.{KEY}") == F.col(f"new.{KEY}"), "full")
-        cols = [F.coalesce(F.col(f"new.{KEY}"), F.col(f"old.{KEY}")).alias(KEY)]
-        for name in current.columns:
-            if name == KEY:
-                continue
-            if name in fields:
-                cols.append(F.coalesce(F.col(f"new.`{name}`"), F.col(f"old.`{name}`")).alias(name))
-            else:
-                cols.append(F.col(f"old.`{name}`").alias(name))
-        for name in fields:
-            if name not in current.columns:
-                cols.append(F.col(f"new.`{name}`").alias(name))
-        return self.versions.write(merged.select(*cols))
+        return self._write(updates, updated)
+
+
+def updated(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """``old`` documents with the non-null fields of ``new`` ones set by id, and new ids added."""
+    if old is None:
+        return new
+    both = old.alias("old").join(new.alias("new"), F.col(f"old.{KEY}") == F.col(f"new.{KEY}"), "full")
+    fields = [*old.columns, *[c for c in new.columns if c not in old.columns]]
+    return both.select(*[F.coalesce(*[F.col(f"{side}.`{c}`") for side, frame in (("new", new), ("old", old))
+                                      if c in frame.columns]).alias(c) for c in fields])
 
 
 def search_index_write(df: DataFrame, index: str, options: dict, key: str | None = None,

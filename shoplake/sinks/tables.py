@@ -7,9 +7,13 @@ Spark never overwrites a folder it is reading from.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.session import shared_folder
 
@@ -62,57 +66,105 @@ def read_or_none(spark: SparkSession, path: str, like: DataFrame) -> DataFrame |
 
 
 class TableVersions:
-    """A table whose every write lands in a new version folder under ``root``.
+    """Tables under ``root`` that change together, a version at a time.
 
-    ``current()`` reads the newest complete version; a write is complete once its own
-    marker file exists, so readers never see a half-written version and a job can read
-    the current version while writing the next. A streaming job names the batch that
-    wrote a version; a replayed batch then starts ``before`` its own failed attempt.
+    The rows of a table are dealt to parts by a hash of their key. A write stores new folders
+    for the parts that it changes and then one small version file that names the folder of
+    every part of every table. That file appears at once, so readers see all of a write or
+    nothing, and a job can read a version while it writes the next. Small updates leave the
+    folders of other parts as they are; a large table needs more ``parts``.
+
+    A job that may be run again, such as a stream's batch, names itself as ``writer``: it then
+    starts from the newest version that it did not write itself.
     """
 
-    MARKER = "_COMPLETE"
+    PART = "key_part"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 32):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parts = parts
 
-    def _fs(self):
+    def files(self, path: str):
+        """The Hadoop file system of ``path`` and the path as its own type."""
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(conf), path, jvm
-
-    def versions(self) -> list[str]:
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
-            return []
-        names = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)):
-                names.append(name)
-        return sorted(names)
-
-    def _read(self, names: list[str], schema) -> DataFrame | None:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
+
+    def listed(self, path: str, start: str) -> list[str]:
+        fs, place = self.files(path)
+        names = [status.getPath().getName() for status in fs.listStatus(place)] if fs.exists(place) else []
+        return sorted(name for name in names if name.startswith(start))
+
+    def draft(self, writer: str | None = None) -> "Draft":
+        """The tables as they are now, to read and to change; without ``writer``'s own versions."""
+        names = [n for n in self.listed(self.root, "v=") if writer is None or f"-{writer}-" not in n]
         if not names:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.root}/{names[-1]}")
+            return Draft(self, writer, {}, {})
+        fs, place = self.files(f"{self.root}/{names[-1]}")
+        stream = fs.open(place)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return Draft(self, writer, **json.loads(text))
 
-    def current(self, schema=None) -> DataFrame | None:
-        return self._read(self.versions(), schema)
+    def current(self, schema=None, name: str = "rows") -> DataFrame | None:
+        """The newest version of a table; None if it was never written."""
+        return self.draft().table(name, schema)
 
-    def before(self, batch: int | None, schema=None) -> DataFrame | None:
-        """The newest version that ``batch`` did not write itself; for None the current one."""
-        return self._read([n for n in self.versions() if f"-b{batch}-" not in n], schema)
 
-    def write(self, df: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store ``df`` as the next version and return a reader over it."""
-        names = self.versions()
+class Draft:
+    """One version of some tables, with changes that others see after ``commit``."""
+
+    def __init__(self, target: TableVersions, writer: str | None, tables: dict, notes: dict):
+        self.target = target
+        self.writer = writer
+        self.tables = tables  # name: {"schema": ..., "folders": {part: folder}}
+        self.notes = notes  # small facts that a job keeps with the version, such as the last day loaded
+
+    def _part(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(self.target.parts)).cast("int")
+
+    def table(self, name: str = "rows", schema=None, parts: Iterable[int] | None = None) -> DataFrame | None:
+        """A table's rows, or only those of some parts."""
+        if name not in self.tables:
+            return None
+        spark, stored = self.target.spark, self.tables[name]
+        schema = schema or StructType.fromJson(stored["schema"])
+        wanted = stored["folders"] if parts is None else {str(p) for p in parts} & set(stored["folders"])
+        folders = [f"{self.target.root}/{stored['folders'][p]}" for p in sorted(wanted)]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+    def replace(self, rows: DataFrame, key: str, name: str = "rows", parts: Iterable[int] | None = None) -> None:
+        """Store ``rows`` as the whole table, or as all rows of the given parts."""
+        folder = f"rows/{name}-{uuid.uuid4().hex}"
+        path, part = f"{self.target.root}/{folder}", self.target.PART
+        (rows.withColumn(part, self._part(key)).hint("rebalance", part)
+         .write.partitionBy(part).parquet(path))
+        written = {n.split("=")[1]: f"{folder}/{n}" for n in self.target.listed(path, f"{part}=")}
+        kept = {} if parts is None else {p: f for p, f in self.tables.get(name, {"folders": {}})["folders"].items()
+                                         if int(p) not in set(parts)}
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept | written}
+
+    def merge(self, updates: DataFrame, key: str, combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+              name: str = "rows") -> list[int]:
+        """Replace the parts that hold the updates' keys by ``combine(their rows, updates)``.
+
+        The old rows are None for a new table. Returns the parts, at most as many as the table has.
+        """
+        updates = updates.persist()
+        parts = [row[0] for row in updates.select(self._part(key)).distinct().collect()]
+        if parts or name not in self.tables:
+            self.replace(combine(self.table(name, parts=parts), updates), key, name, parts)
+        updates.unpersist()
+        return parts
+
+    def commit(self) -> None:
+        """Make this the newest version."""
+        names = self.target.listed(self.target.root, "v=")
         number = int(names[-1][2:].split("-")[0]) + 1 if names else 0
-        writer = "" if batch is None else f"b{batch}-"
-        path = f"{self.root}/v={number:012d}-{writer}{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        fs, _, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(path, self.MARKER)).close()
-        return self.spark.read.parquet(path)
+        name = f"{number:012d}-{self.writer or 'any'}-{uuid.uuid4().hex[:8]}"
+        fs, unfinished = self.target.files(f"{self.target.root}/_{name}")
+        stream = fs.create(unfinished)
+        stream.write(json.dumps({"tables": self.tables, "notes": self.notes}).encode())
+        stream.close()
+        fs.rename(unfinished, self.target.files(f"{self.target.root}/v={name}")[1])

@@ -51,7 +51,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, materialize: bool = False):
+                 frames: dict[str, DataFrame] | None = None, materialize: bool = False,
+                 derived: dict | None = None):
         self.spark = spark
         self.root = root
         self.frames = dict(frames or {})
@@ -59,7 +60,8 @@ class Warehouse:
         # Trailing windows (in months) a job will ask for; windowed version choices for
         # all of them are then computed in one pass (see metrics.window_versions).
         self.window_months: tuple[int, ...] = ()
-        self._derived: dict = {}
+        # Derived frames that are stored already, such as those of a nightly load.
+        self._derived: dict = dict(derived or {})
 
     def derived(self, key, build) -> DataFrame:
         """A frame derived from the tables, built once per warehouse handle.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -23,6 +25,12 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a stream's batch that a replay shares and a stream with a new checkpoint does not."""
+    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"{query.replace('-', '')}.{batch_id}"
+
+
 def start_batches(stream: DataFrame, handler, checkpoint: str, trigger: str | None = None,
                   output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

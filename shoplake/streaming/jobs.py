@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.operators import text as T
 from shoplake.operators.documents import COUNTERS
 from shoplake.operators.metrics import trailing_order_counts
-from shoplake.operators.versions import latest_version
+from shoplake.operators.versions import newest
 from shoplake.sinks.documents import KEY, DocumentIndex
 from shoplake.sinks.tables import TableVersions
 from shoplake.sources.tables import Warehouse
-from shoplake.streaming.common import start_batches, with_trigger
+from shoplake.streaming.common import batch_name, start_batches, with_trigger
 
 
 def ingest_lines(stream: DataFrame, target: str, checkpoint: str,
@@ -31,34 +31,25 @@ def ingest_lines(stream: DataFrame, target: str, checkpoint: str,
     return with_trigger(writer, trigger).start(target)
 
 
-def merge_latest(target: TableVersions, batch: DataFrame, key: str = "id", batch_id: int | None = None) -> DataFrame:
-    """Fold a batch of versions into a current-state table: the newest version per key wins.
-
-    Keeping the newest of (stored, incoming) is idempotent and order-free, so replays,
-    late arrivals and any batch split give the same table.
-    """
-    current = target.before(batch_id, schema=batch.schema)
-    rows = batch if current is None else current.unionByName(batch)
-    return target.write(latest_version(rows, key), batch_id)
-
-
 def merge_order_log(stream: DataFrame, target: str, checkpoint: str,
                     trigger: str | None = None) -> StreamingQuery:
     """Keep a current-order table up to date from the order change log read as a stream."""
     table = TableVersions(stream.sparkSession, target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(table, batch)
+        draft = table.draft()
+        draft.merge(batch, "id", newest)
+        draft.commit()
 
     return start_batches(stream, handle, checkpoint, trigger)
 
 
-def upsert_rows(target: TableVersions, updates: DataFrame, key: str) -> DataFrame:
+def upsert_rows(target: TableVersions, updates: DataFrame, key: str) -> None:
     """Replace stored rows by key with the update's rows; other rows stay."""
-    current = target.current(schema=updates.schema)
-    if current is None:
-        return target.write(updates)
-    return target.write(current.join(updates.select(key), key, "left_anti").unionByName(updates))
+    draft = target.draft()
+    draft.merge(updates, key, lambda old, new: new if old is None else (
+        old.join(new.select(key), key, "left_anti").unionByName(new)))
+    draft.commit()
 
 
 def running_word_count(stream: DataFrame, target: str, checkpoint: str, line_col: str = "value",
@@ -143,16 +134,18 @@ def listing_counters(orders: DataFrame, lines: DataFrame, index: DocumentIndex,
     both = (orders.select(F.struct(*orders.columns).alias("o"), F.lit(None).cast(line_type).alias("l"))
             .unionByName(lines.select(F.lit(None).cast(order_type).alias("o"),
                                       F.struct(*lines.columns).alias("l"))))
-    order_table = TableVersions(spark, f"{folder}/orders_current")
-    line_table = TableVersions(spark, f"{folder}/order_items_current")
+    state = TableVersions(spark, f"{folder}/current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new_orders = batch.where(F.col("o").isNotNull()).select("o.*")
         new_lines = batch.where(F.col("l").isNotNull()).select("l.*")
-        lines_before = line_table.before(batch_id, schema=line_type)
-        orders_now = merge_latest(order_table, new_orders, batch_id=batch_id)
-        lines_now = merge_latest(line_table, new_lines, batch_id=batch_id)
+        draft = state.draft(batch_name(spark, checkpoint, batch_id))
+        lines_before = draft.table("lines")
+        draft.merge(new_orders, "id", newest, "orders")
+        draft.merge(new_lines, "id", newest, "lines")
+        draft.commit()
+        orders_now, lines_now = draft.table("orders"), draft.table("lines")
         either = lines_now if lines_before is None else lines_now.unionByName(lines_before)
         touched = (either.join(new_lines.select("id"), "id", "left_semi").select("listing_id")
                    .unionByName(lines_now.join(new_orders.select(F.col("id").alias("customer_order_id")),
