@@ -83,3 +83,18 @@ def ratio_in_band(numerator: Column, denominator: Column, band: Band) -> Column:
 
     test = side(band.lo_op, band.lo) & side(band.hi_op, band.hi)
     return F.coalesce(test, F.lit(False))
+
+
+def in_column_band(numerator: Column, denominator: Column, band: Column) -> Column:
+    """As ratio_in_band, for a band that is data: a struct of lo, lo_op, hi and hi_op."""
+    num, den = numerator.cast("decimal(38,4)"), denominator.cast("decimal(38,4)")
+
+    def side(op: Column, bound: Column) -> Column:
+        scaled = bound * den
+        found = F.lit(False)
+        for name in COMPARATORS:
+            found = F.when(op == name, F.when(den > 0, compare(num, name, scaled))
+                           .when(den < 0, compare(num, mirror(name), scaled))).otherwise(found)
+        return found
+
+    return F.coalesce(side(band["lo_op"], band["lo"]) & side(band["hi_op"], band["hi"]), F.lit(False))

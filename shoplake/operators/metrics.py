@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import decimal
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,19 +42,18 @@ def original_shares(wh: Warehouse) -> DataFrame:
                       lambda: current_state(wh.table("bonus_point_log"), "bonus_point_log"))
 
 
-def window_versions(wh: Warehouse, table: str, as_of, months: int, newest: bool = True) -> DataFrame:
-    """Version of each id chosen among the rows of ``table`` loaded since the cutoff.
+def versions_of_windows(wh: Warehouse, table: str, as_of, months: Iterable[int], newest: bool = True) -> DataFrame:
+    """Version of each id chosen among the rows loaded since each of several cutoffs, in one pass.
 
-    When the warehouse handle lists the windows a job needs (``wh.window_months``),
-    the versions of all of them come from one shared pass and are filtered here.
+    Adds ``window_months``, the window that a version is for.
     """
-    if months in wh.window_months:
-        spans = tuple(sorted(set(wh.window_months)))
-        every = wh.derived(("windows", table, str(as_of), spans, newest), lambda: versions_per_window(
-            wh.table(table), {m: months_back(as_of, m) for m in spans}, newest=newest,
-            label="window_months"))
-        return every.where(F.col("window_months") == F.lit(months)).drop("window_months")
+    spans = tuple(sorted(set(months)))
+    return wh.derived(("windows", table, str(as_of), spans, newest), lambda: versions_per_window(
+        wh.table(table), {m: months_back(as_of, m) for m in spans}, newest=newest, label="window_months"))
+
 
+def window_versions(wh: Warehouse, table: str, as_of, months: int, newest: bool = True) -> DataFrame:
+    """Version of each id chosen among the rows of ``table`` loaded since the cutoff."""
     def build():
         recent = wh.table(table).where(F.col("dt") >= months_back(as_of, months))
         return latest_version(recent) if newest else earliest_version(recent)
@@ -106,13 +105,13 @@ def total_gross_profit(wh: Warehouse, statuses: Sequence[str] = DEFAULT_STATUSES
 def sold_lines(wh: Warehouse, statuses: Sequence[str] | None = None) -> DataFrame:
     """Newest line versions joined to their order's newest version, over all history.
 
-    Adds ``order_day`` (date of the order's ``created_date``; null when unknown).
+    Adds the order's ``created_date``, its day ``order_day`` (both null when unknown) and ``order_status``.
     With ``statuses`` only orders whose current status is listed are kept.
     """
     orders = current_orders(wh)
     if statuses is not None:
         orders = orders.where(F.col("order_status").isin(list(statuses)))
-    orders = orders.select(F.col("id").alias("customer_order_id"), "created_date",
+    orders = orders.select(F.col("id").alias("customer_order_id"), "created_date", "order_status",
                            day_of("created_date").alias("order_day"))
     return current_lines(wh).join(orders, "customer_order_id")
 

@@ -3,9 +3,9 @@
 Rules are rows of a small operations table. ``load_rules`` turns them into typed
 parameters with a Spark ``select`` and marks invalid rows with a reason. The valid
 rules of a run are then collected (the table is a handful of configuration rows,
-never fact data) and each becomes one DataFrame plan over the warehouse; the plans
-of all rules are unioned into one job. Identical metric subplans (same statuses and
-window) are planned once and their shuffles reused.
+never fact data) to learn which metrics they need. Those are computed once for all
+rules (``rule_metrics``), and the rules' thresholds are joined to them as rows, so
+more rules on the same metrics add no scan or shuffle.
 
 Rule kinds, by ``rule_type`` and ``is_sale``:
   1/1 slow sellers      old SKUs whose monthly sales and late unit profit are in band
@@ -25,14 +25,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.bands import COMPARATORS, Band, in_band, ratio_in_band
+from shoplake.functions.bands import COMPARATORS, Band, in_column_band
 from shoplake.functions.dates import as_date, date_literal, months_back
 from shoplake.operators import metrics
+from shoplake.operators import rule_metrics as M
 from shoplake.sources.tables import Warehouse
 
 MONEY = "decimal(18,4)"
 BAND_TYPE = f"struct<lo:{MONEY},lo_op:string,hi:{MONEY},hi_op:string>"
 RESULT_SCHEMA = "id string, article_number string"
+METRIC_TYPES = {"monthly_sales": "double", "unit_profit": "double", "net_margin": "decimal(38,4)",
+                "total_profit": "decimal(28,4)", "order_date_last": "date"}
 
 
 def _band(lo: str, lo_op: Column, hi: str, hi_op: Column) -> Column:
@@ -152,57 +155,24 @@ def valid_rules(rules: DataFrame) -> list[Rule]:
 
 
 class RuleContext:
-    """Shared inputs for evaluating rules on one warehouse at one ``as_of`` day.
-
-    Metric frames are memoized by their parameters so rules with the same statuses
-    and window reuse one plan.
-    """
+    """Shared inputs for evaluating rules on one warehouse at one ``as_of`` day."""
 
     def __init__(self, wh: Warehouse, as_of):
         self.wh = wh
         self.as_of = as_of
-        self._cache: dict = {}
-
-    def _memo(self, key, build):
-        if key not in self._cache:
-            self._cache[key] = build()
-        return self._cache[key]
 
     def snapshot(self) -> DataFrame:
-        return self._memo("snapshot", lambda: self.wh.table("sku_info_daily")
-                          .where(F.col("dt") == date_literal(self.as_of)))
+        return self.wh.table("sku_info_daily").where(F.col("dt") == date_literal(self.as_of))
 
     def aged(self, months: int) -> DataFrame:
-        return self._memo(("aged", months), lambda: self.snapshot()
-                          .where(F.col("launch_time") < months_back(self.as_of, months))
-                          .select("article_number").distinct())
-
-    def with_status(self, status: int) -> DataFrame:
-        return self._memo(("status", status), lambda: self.snapshot()
-                          .where(F.col("item_status") == F.lit(status))
-                          .select("article_number").distinct())
+        return (self.snapshot().where(F.col("launch_time") < months_back(self.as_of, months))
+                .select("article_number").distinct())
 
     def snapshot_skus(self) -> DataFrame:
-        return self._memo("skus", lambda: self.snapshot().select("article_number").distinct())
+        return self.snapshot().select("article_number").distinct()
 
     def last_order(self) -> DataFrame:
-        return self._memo("last", lambda: metrics.sku_last_order(self.wh))
-
-    def window_quantity(self, statuses, months) -> DataFrame:
-        return self._memo(("qty", statuses, months),
-                          lambda: metrics.window_quantity(self.wh, statuses, self.as_of, months))
-
-    def unit_profit(self, statuses, months) -> DataFrame:
-        return self._memo(("ugp", statuses, months), lambda: metrics.unit_gross_profit_parts(
-            self.wh, statuses, months, self.last_order()))
-
-    def net_margin(self, statuses, months) -> DataFrame:
-        return self._memo(("nm", statuses, months), lambda: metrics.net_margin(
-            self.wh, statuses, self.as_of, months, self.last_order()))
-
-    def total_profit(self, statuses, months) -> DataFrame:
-        return self._memo(("tgp", statuses, months), lambda: metrics.total_gross_profit(
-            self.wh, statuses, self.as_of, months))
+        return metrics.sku_last_order(self.wh)
 
     def dormant(self, months) -> DataFrame:
         return self.last_order().where(F.col("order_date_last") < months_back(self.as_of, months))
@@ -211,96 +181,113 @@ class RuleContext:
         return self.last_order().where(F.col("order_date_last") > months_back(self.as_of, months))
 
 
-def _semi(base: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        base = base.join(other.select("article_number"), "article_number", "left_semi")
-    return base
-
-
-def candidates(ctx: RuleContext, rule: Rule) -> DataFrame:
-    """SKUs a rule selects: ``article_number`` only, one row each."""
-    s, n = rule.order_statuses, rule.window_months
-    kind = rule.kind
-    if kind == "slow_sellers":
-        sales = ctx.window_quantity(s, n).where(
-            ratio_in_band(F.col("quantity"), F.lit(n), rule.monthly_sales))
-        profit = ctx.unit_profit(s, rule.profit_months).where(
-            ratio_in_band(F.col("gross_profit"), F.col("quantity"), rule.unit_profit))
-        return _semi(ctx.aged(rule.min_age_months), sales, profit)
-    if kind == "dormant":
-        profit = ctx.unit_profit(s, rule.profit_months).where(
-            ratio_in_band(F.col("gross_profit"), F.col("quantity"), rule.unit_profit))
-        return _semi(ctx.aged(rule.min_age_months), ctx.dormant(n), profit)
-    if kind == "net_margin":
-        margin = ctx.net_margin(s, n).where(in_band(F.col("net_margin"), rule.net_margin))
-        return _semi(ctx.aged(rule.min_age_months), ctx.active(n), margin)
-    if kind == "status_profit":
-        profit = ctx.total_profit(s, n).where(in_band(F.col("total_gross_profit"), rule.total_profit))
-        return _semi(ctx.with_status(rule.item_status), profit)
-    if kind == "status_dormant":
-        return _semi(ctx.with_status(rule.item_status), ctx.dormant(n))
-    raise ValueError(f"rule {rule.id}: unsupported kind")
-
-
-def retirements(ctx: RuleContext, rule: Rule) -> DataFrame:
-    """``id, article_number`` rows of one rule."""
-    return candidates(ctx, rule).select(F.lit(rule.id).alias("id"), "article_number")
-
-
-def plan_windows(ctx: RuleContext, rules: Sequence[Rule]) -> None:
-    """Tell the warehouse handle every trailing window the rules use, so the windowed
-    version choices of all rules are computed in one pass."""
-    months = {r.window_months for r in rules if r.window_months is not None}
-    ctx.wh.window_months = tuple(sorted(set(ctx.wh.window_months) | months))
+def tests_of(rule: Rule) -> list[tuple[str, int, Band]]:
+    """The bands that a rule tests, each with its metric and the months that the metric covers."""
+    return {"slow_sellers": [("monthly_sales", rule.window_months, rule.monthly_sales),
+                             ("unit_profit", rule.profit_months, rule.unit_profit)],
+            "dormant": [("unit_profit", rule.profit_months, rule.unit_profit)],
+            "net_margin": [("net_margin", rule.window_months, rule.net_margin)],
+            "status_profit": [("total_profit", rule.window_months, rule.total_profit)]}.get(rule.kind, [])
+
+
+def wanted(rules: Sequence[Rule], *names: str) -> M.Wanted:
+    """The order statuses and months for which some metrics are needed."""
+    return {(r.order_statuses, months) for r in rules for name, months, _ in tests_of(r) if name in names}
+
+
+def metric_ratios(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame | None:
+    """Every metric the rules test as a ratio of two numbers: ``metric``, its key, ``numerator, denominator``."""
+    frames = []
+
+    def add(source: DataFrame, name: str, numerator: str, denominator: Column) -> None:
+        frames.append(source.select(F.lit(name).alias("metric"), *M.KEY, F.col(numerator).cast("decimal(38,4)").alias("numerator"),
+                                    denominator.cast("decimal(38,4)").alias("denominator")))
+
+    sales = wanted(rules, "monthly_sales", "total_profit")
+    if sales:
+        both = M.window_sales(ctx.wh, ctx.as_of, sales)
+        ratios = F.explode(F.array(
+            F.struct(F.lit("monthly_sales").alias("metric"), F.col("quantity").cast("decimal(38,4)").alias("numerator"),
+                     F.col("months").cast("decimal(38,4)").alias("denominator")),
+            F.struct(F.lit("total_profit").alias("metric"), F.col("total_profit").cast("decimal(38,4)").alias("numerator"),
+                     F.lit(1).cast("decimal(38,4)").alias("denominator"))))
+        frames.append(both.select(*M.KEY, ratios.alias("r")).select("r.metric", *M.KEY, "r.numerator", "r.denominator"))
+    late = wanted(rules, "unit_profit")
+    if late:
+        add(M.late_profit(ctx.wh, late), "unit_profit", "gross_profit", F.col("quantity"))
+    margins = wanted(rules, "net_margin")
+    if margins:
+        add(M.window_margins(ctx.wh, ctx.as_of, margins), "net_margin", "net_margin", F.lit(1))
+    return reduce(DataFrame.unionByName, frames) if frames else None
 
 
 def run_rules(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame:
-    """The distinct union of every rule's rows; empty when no rule is given."""
-    plan_windows(ctx, rules)
-    frames = [retirements(ctx, r) for r in rules if r.kind != "unknown"]
-    if not frames:
-        return ctx.wh.spark.createDataFrame([], RESULT_SCHEMA)
-    return reduce(DataFrame.unionByName, frames).distinct()
-
-
-def rule_metrics(ctx: RuleContext, rule: Rule) -> DataFrame:
-    """Per snapshot SKU: the metric values the rule tests (else null) and whether it is retired."""
-    s, n = rule.order_statuses, rule.window_months
-    kind = rule.kind
-    skus = ctx.snapshot_skus()
-    out = skus
-    null_double, null_nm, null_tp = (F.lit(None).cast("double"), F.lit(None).cast("decimal(38,4)"),
-                                     F.lit(None).cast("decimal(28,4)"))
-    cols = {"monthly_sales": null_double, "unit_profit": null_double, "net_margin": null_nm,
-            "total_profit": null_tp, "order_date_last": F.lit(None).cast("date")}
-    if kind == "slow_sellers":
-        out = out.join(ctx.window_quantity(s, n).select(
-            "article_number", (F.col("quantity").cast("double") / F.lit(float(n))).alias("m_sales")),
-            "article_number", "left")
-        cols["monthly_sales"] = F.col("m_sales")
-    if kind in ("slow_sellers", "dormant"):
-        out = out.join(ctx.unit_profit(s, rule.profit_months).select(
-            "article_number",
-            F.try_divide(F.col("gross_profit").cast("double"), F.col("quantity")).alias("m_unit")),
-            "article_number", "left")
-        cols["unit_profit"] = F.col("m_unit")
-    if kind == "net_margin":
-        out = out.join(ctx.net_margin(s, n).select("article_number", F.col("net_margin").alias("m_nm")),
-                       "article_number", "left")
-        cols["net_margin"] = F.col("m_nm")
-    if kind == "status_profit":
-        out = out.join(ctx.total_profit(s, n).select(
-            "article_number", F.col("total_gross_profit").alias("m_tp")), "article_number", "left")
-        cols["total_profit"] = F.col("m_tp")
-    if kind in ("dormant", "net_margin", "status_dormant"):
-        out = out.join(ctx.last_order().select("article_number", F.col("order_date_last").alias("m_last")),
-                       "article_number", "left")
-        cols["order_date_last"] = F.col("m_last")
-    hits = candidates(ctx, rule).select("article_number", F.lit(True).alias("m_hit"))
-    out = out.join(hits, "article_number", "left")
-    return out.select(F.lit(rule.id).alias("id"), "article_number",
-                      *[c.alias(name) for name, c in cols.items()],
-                      F.coalesce(F.col("m_hit"), F.lit(False)).alias("retired"))
+    """The distinct ``id, article_number`` rows of all rules; empty when no rule is given.
+
+    A SKU must pass every band of a rule, have its item status and be in the snapshot; then its
+    age and last order day decide.
+    """
+    spark, rules = ctx.wh.spark, [r for r in rules if r.kind != "unknown"]
+    if not rules:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    bands = [(k, metric, M.statuses_key(rule.order_statuses), months, dataclasses.astuple(band))
+             for k, rule in enumerate(rules) for metric, months, band in tests_of(rule)]
+    passed = []
+    if bands:
+        tests = spark.createDataFrame(bands, f"rule int, metric string, statuses string, months int, band {BAND_TYPE}")
+        passed.append(metric_ratios(ctx, rules).join(tests, ["metric", "statuses", "months"])
+                      .where(in_column_band(F.col("numerator"), F.col("denominator"), F.col("band")))
+                      .select("rule", "article_number"))
+    statuses = [(k, rule.item_status) for k, rule in enumerate(rules) if rule.item_status is not None]
+    if statuses:
+        passed.append(ctx.snapshot().join(spark.createDataFrame(statuses, "rule int, item_status int"), "item_status")
+                      .select("rule", "article_number").distinct())
+    terms = spark.createDataFrame(
+        [(k, r.id, r.kind, r.min_age_months, r.window_months, len(tests_of(r)) + (r.item_status is not None))
+         for k, r in enumerate(rules)],
+        "rule int, id string, kind string, min_age int, window int, tests int")
+    launched = ctx.snapshot().groupBy("article_number").agg(F.min("launch_time").alias("launch_time"))
+    day, kind, last = date_literal(ctx.as_of), F.col("kind"), F.col("order_date_last")
+    old_enough = F.col("min_age").isNull() | (F.col("launch_time") < F.add_months(day, -F.col("min_age")))
+    cutoff = F.add_months(day, -F.col("window"))
+    in_time = (F.when(kind.isin("dormant", "status_dormant"), last < cutoff).when(kind == "net_margin", last > cutoff)
+               .otherwise(F.lit(True)))
+    found = (reduce(DataFrame.unionByName, passed).groupBy("rule", "article_number").agg(F.count("*").alias("n"))
+             .join(terms, "rule").where("n = tests").join(launched, "article_number").where(old_enough))
+    if any(r.kind in ("dormant", "status_dormant", "net_margin") for r in rules):
+        found = found.join(ctx.last_order(), "article_number", "left").where(in_time)
+    return found.select("id", "article_number").distinct()
+
+
+def rule_metrics(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame:
+    """Per rule and snapshot SKU: the metric values the rule tests (else null) and whether it is retired."""
+    terms = F.explode(F.array(*[F.struct(
+        F.lit(r.id).alias("id"), F.lit(r.kind).alias("kind"), F.lit(M.statuses_key(r.order_statuses)).alias("statuses"),
+        F.lit(r.window_months).cast("int").alias("months"), F.lit(r.profit_months).cast("int").alias("profit_months"))
+        for r in rules]))
+    rows = ctx.snapshot_skus().select("article_number", terms.alias("rule")).select("article_number", "rule.*")
+    kind = F.col("kind")
+    sales = wanted(rules, "monthly_sales", "total_profit")
+    late, margins = wanted(rules, "unit_profit"), wanted(rules, "net_margin")
+    values = {name: F.lit(None).cast(kind_of) for name, kind_of in METRIC_TYPES.items()}
+    if sales:
+        rows = rows.join(M.window_sales(ctx.wh, ctx.as_of, sales), M.KEY, "left")
+        values["monthly_sales"] = F.when(kind == "slow_sellers", F.col("quantity").cast("double") / F.col("months"))
+        values["total_profit"] = F.when(kind == "status_profit", F.col("total_profit"))
+    if late:
+        ratio = F.try_divide(F.col("gross_profit").cast("double"), F.col("quantity")).alias("unit_profit")
+        profit = M.late_profit(ctx.wh, late).select("statuses", F.col("months").alias("profit_months"), "article_number", ratio)
+        rows = rows.join(profit, ["statuses", "profit_months", "article_number"], "left")
+        values["unit_profit"] = F.when(kind.isin("slow_sellers", "dormant"), F.col("unit_profit"))
+    if margins:
+        rows = rows.join(M.window_margins(ctx.wh, ctx.as_of, margins), M.KEY, "left")
+        values["net_margin"] = F.when(kind == "net_margin", F.col("net_margin"))
+    rows = rows.join(ctx.last_order(), "article_number", "left")
+    values["order_date_last"] = F.when(kind.isin("dormant", "net_margin", "status_dormant"), F.col("order_date_last"))
+    hits = run_rules(ctx, rules).withColumn("hit", F.lit(True))
+    return rows.join(hits, ["id", "article_number"], "left").select(
+        "id", "article_number", *[values[name].cast(kind_of).alias(name) for name, kind_of in METRIC_TYPES.items()],
+        F.coalesce("hit", F.lit(False)).alias("retired"))
 
 
 def limit_to_loaded(wh: Warehouse, day) -> Warehouse:

@@ -144,17 +144,12 @@ def retirement_backfill(spark: SparkSession, root: str, start=_dt.date(2021, 8,
 
 def rule_sku_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False) -> DataFrame:
     """For every valid rule and snapshot SKU: the metrics the rule tests and whether it retires the SKU."""
-    from functools import reduce
     wh = Warehouse(spark, root, materialize=materialize)
-    ctx = R.RuleContext(wh, as_of)
     chosen = [r for r in R.valid_rules(wh.table("sku_rule")) if r.kind != "unknown"]
-    R.plan_windows(ctx, chosen)
-    frames = [R.rule_metrics(ctx, r) for r in chosen]
-    if not frames:
-        return spark.createDataFrame([], "id string, article_number string, monthly_sales double, "
-                                         "unit_profit double, net_margin decimal(38,4), "
-                                         "total_profit decimal(28,4), order_date_last date, retired boolean")
-    return reduce(DataFrame.unionByName, frames)
+    if not chosen:
+        metrics = ", ".join(f"{name} {kind}" for name, kind in R.METRIC_TYPES.items())
+        return spark.createDataFrame([], f"{R.RESULT_SCHEMA}, {metrics}, retired boolean")
+    return R.rule_metrics(R.RuleContext(wh, as_of), chosen)
 
 
 KIND_NAMES = {"slow_sellers": "slow", "dormant": "dormant", "net_margin": "margin",
@@ -167,19 +162,13 @@ def retirement_rule_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     Lets operations review a rule's reach before its candidates are acted on.
     ``kind`` is a short code: slow, dormant, margin, sprofit or sdormant.
     """
-    from functools import reduce
     wh = Warehouse(spark, root)
     ctx = R.RuleContext(wh, as_of)
     chosen = [r for r in R.valid_rules(wh.table("sku_rule")) if r.kind != "unknown"]
-    R.plan_windows(ctx, chosen)
     total = ctx.snapshot_skus().count()
-    if not chosen:
-        return spark.createDataFrame([], "id string, kind string, retired_skus bigint, snapshot_skus bigint, "
-                                         "retired_share double")
-    counts = reduce(DataFrame.unionByName, [
-        R.candidates(ctx, r).agg(F.count(F.lit(1)).alias("retired_skus"))
-        .select(F.lit(r.id).alias("id"), F.lit(KIND_NAMES[r.kind]).alias("kind"), "retired_skus")
-        for r in chosen])
-    return counts.select(
-        "id", "kind", "retired_skus", F.lit(total).cast("bigint").alias("snapshot_skus"),
-        F.try_divide(F.col("retired_skus").cast("double"), F.lit(float(total))).alias("retired_share"))
+    rules = spark.createDataFrame([(r.id, KIND_NAMES[r.kind]) for r in chosen], "id string, kind string")
+    counts = R.run_rules(ctx, chosen).groupBy("id").agg(F.count("*").alias("n"))
+    return rules.join(counts, "id", "left").select(
+        "id", "kind", F.coalesce("n", F.lit(0).cast("bigint")).alias("retired_skus"),
+        F.lit(total).cast("bigint").alias("snapshot_skus"),
+        F.try_divide(F.coalesce("n", F.lit(0)).cast("double"), F.lit(float(total))).alias("retired_share"))

@@ -57,9 +57,6 @@ class Warehouse:
         self.root = root
         self.frames = dict(frames or {})
         self.materialize = materialize
-        # Trailing windows (in months) a job will ask for; windowed version choices for
-        # all of them are then computed in one pass (see metrics.window_versions).
-        self.window_months: tuple[int, ...] = ()
         # Derived frames that are stored already, such as those of a nightly load.
         self._derived: dict = dict(derived or {})
 

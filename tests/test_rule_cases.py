@@ -6,6 +6,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.functions.bands import ratio_in_band
 from shoplake.functions.dates import months_back
 from shoplake.operators import metrics, rules as R
 from shoplake.sources.tables import Warehouse
@@ -82,7 +83,7 @@ def test_zero_units_give_null_ratio_and_fail_every_band(spark, schemas):
     assert unit == [("SKA", None)]
     band = R.Band(D("-1000"), ">=", D("1000"), "<")
     parts = metrics.unit_gross_profit_parts(wh, ["PAID"], 6)
-    assert parts.where(R.ratio_in_band(F.col("gross_profit"), F.col("quantity"), band)).count() == 0
+    assert parts.where(ratio_in_band(F.col("gross_profit"), F.col("quantity"), band)).count() == 0
 
 
 def test_anchor_window_is_inclusive_and_compared_as_dates(spark, schemas):
