@@ -116,3 +116,24 @@ def tag_facets(docs: DataFrame) -> DataFrame:
                  tags, lambda x: F.variant_get(x, "$", "string")))).alias("tag"))
              .distinct())
     return pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("listings"))
+
+
+def counter_findings(documents: DataFrame, expected: DataFrame) -> DataFrame:
+    """Listings whose document is missing, invalid or has counters other than the expected ones.
+
+    ``documents`` hold ``_id``, ``valid`` and the four counters, ``expected`` the counters by ``id``;
+    a listing without expected counters should have zeros. ``stale_fields`` names the counters that differ.
+    """
+    both = documents.alias("d").join(expected.alias("e"), F.col("d._id") == F.col("e.id"), "full")
+    stale = F.filter(F.array(*[F.when(~F.col(f"d.{c}").eqNullSafe(F.coalesce(f"e.{c}", F.lit(0))), F.lit(c)) for c in COUNTERS]),
+                     lambda c: c.isNotNull())
+    finding = (F.when(F.col("d._id").isNull(), "missing").when(~F.col("d.valid"), "invalid").when(F.size(stale) > 0, "stale"))
+    return (both.select(F.coalesce("d._id", "e.id").alias("id"), finding.alias("finding"), stale.alias("stale_fields"))
+            .where("finding IS NOT NULL")
+            .withColumn("stale_fields", F.when(F.col("finding") == "stale", F.col("stale_fields"))))
+
+
+def checked_counters(docs: DataFrame) -> DataFrame:
+    """Per raw document: whether it is valid after scrubbing, and its counters where they are JSON integers."""
+    parsed = docs.select("_id", json_object(scrub_line_breaks("source")).alias("v"))
+    return parsed.select("_id", F.col("v").isNotNull().alias("valid"), *[_json_int(F.col("v"), f"$.{c}").alias(c) for c in COUNTERS])

@@ -7,9 +7,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.json import json_object, scrub_line_breaks
 from shoplake.operators import documents as D
 from shoplake.operators.daily_load import loaded_warehouse
-from shoplake.operators.metrics import trailing_order_counts
+from shoplake.operators.metrics import DEFAULT_AS_OF, trailing_order_counts
+from shoplake.plans.retirement import rule_batch
 from shoplake.session import job_folder
 from shoplake.sinks.documents import KEY, DocumentIndex
 from shoplake.sinks.tables import TableVersions
@@ -81,3 +83,25 @@ def listing_counts_refresh(spark: SparkSession, root: str, at=DEFAULT_AT, index:
     updates = counter_updates(spark, root, at, stored)
     publish(target, updates)
     return _view(reset_stale(target, updates))
+
+
+def listing_index_audit(spark: SparkSession, root: str, at=DEFAULT_AT) -> DataFrame:
+    """Listings whose indexed document is missing, invalid or has stale order counters."""
+    documents = D.checked_counters(document_scan(spark, root, "listing_source"))
+    return D.counter_findings(documents, trailing_order_counts(Warehouse(spark, root), at))
+
+
+def retired_listings(spark: SparkSession, root: str, day=DEFAULT_AS_OF, at=DEFAULT_AT) -> DataFrame:
+    """Listings to take down after a day's retirement run, with the rules behind it and recent orders."""
+    wh = Warehouse(spark, root)
+    retired = rule_batch(wh, day, day).groupBy("article_number").agg(F.array_sort(F.collect_set("id")).alias("rules"))
+    document = F.col("document")
+    sku = F.try_variant_get(document, "$.seller_sku", "variant")
+    listings = (document_scan(spark, root, "listing_source")
+                .select("_id", json_object(scrub_line_breaks("source")).alias("document"))
+                .where(F.schema_of_variant(sku) == "STRING")
+                .select(F.col("_id").alias("id"), F.try_variant_get(document, "$.seller_sku", "string").alias("article_number"),
+                        F.try_variant_get(document, "$.title", "string").alias("title")))
+    recent = trailing_order_counts(wh, at).select("id", "order_last_30d_count")
+    return listings.join(retired, "article_number").join(recent, "id", "left").select(
+        "id", "article_number", "title", "rules", F.coalesce("order_last_30d_count", F.lit(0)).alias("order_last_30d_count"))
