@@ -33,6 +33,7 @@ WORD_START = "▁"
 MAX_WORD = 48
 CACHED_WORDS = 200_000
 WORDS_AT_ONCE = 4096
+TEXTS_AT_ONCE = 200  # their new words are scored together
 PREFIX = -2
 # Probability mass kept for characters that the vocabulary lacks, and for pieces never seen.
 RARE = 1e-7
@@ -220,26 +221,35 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = piece_index(pieces)
-        known: dict[str, int] = {}  # the first words seen, as frequent ones come early
+        known: dict[str, int] = {}  # row of a word in scores
         scores = np.empty((CACHED_WORDS, len(languages)))
+
+        def learn(found: list[Counter]) -> None:
+            nonlocal scores
+            words_now = set().union(*found)
+            new = list(words_now.difference(known))
+            if len(known) + len(new) > len(scores):
+                known.clear()
+                new = list(words_now)
+                scores = np.empty((max(CACHED_WORDS, len(new)), len(languages)))
+            for part in batched(sorted(new, key=len), WORDS_AT_ONCE):
+                scores[len(known):len(known) + len(part)] = word_scores(list(part), index, table)
+                known.update(zip(part, range(len(known), len(known) + len(part))))
+
         for texts in batches:
             rows = []
-            for text in texts:
-                old = Counter(words(text) if languages else [])
-                if not old:
-                    rows.append((UNKNOWN, 0.0))
-                    continue
-                new = {word: old.pop(word) for word in set(old).difference(known)}
-                total = np.fromiter(old.values(), float) @ scores[np.fromiter(map(known.__getitem__, old), int)]
-                for part in batched(new, WORDS_AT_ONCE):
-                    fresh = word_scores(list(part), index, table)
-                    total += np.array([new[word] for word in part]) @ fresh
-                    for word, score in zip(part, fresh):
-                        if len(known) < CACHED_WORDS and len(word) <= MAX_WORD:
-                            scores[len(known)] = score
-                            known[word] = len(known)
-                best = int(total.argmax())
-                rows.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
+            for some in batched(texts, TEXTS_AT_ONCE):
+                found = [Counter(words(text) if languages else []) for text in some]
+                learn(found)
+                for counts in found:
+                    if not counts:
+                        rows.append((UNKNOWN, 0.0))
+                        continue
+                    total = np.fromiter(counts.values(), float) @ scores[np.fromiter(map(known.__getitem__, counts), int)]
+                    best = int(total.argmax())
+                    rows.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
+                while known and len(next(reversed(known))) > MAX_WORD:
+                    known.popitem()  # long words, which were learned last, aren't worth their memory
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
