@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +35,7 @@ CACHED_WORDS = 200_000
 WORDS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 200  # their new words are scored together
 PREFIX = -2
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, so that no bit of a hash is lost
 # Probability mass kept for characters that the vocabulary lacks, and for pieces never seen.
 RARE = 1e-7
 
@@ -55,41 +56,72 @@ def words(text: str | None) -> list[str]:
     return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
-def piece_index(pieces: list[str]) -> dict[str, int]:
-    """Number of each piece; beginnings of pieces that are none themselves have the number PREFIX."""
-    index = {p[:k]: PREFIX for p in pieces for k in range(1, len(p))}
-    return index | {p: k for k, p in enumerate(pieces)}
+def hashes(some: list[str], length: int) -> np.ndarray:
+    """A 64-bit hash of each text of a given length, built up character by character."""
+    codes = np.frombuffer("".join(some).encode("utf-32-le"), np.uint32).reshape(-1, length).astype(np.uint64)
+    total = np.zeros(len(codes), np.uint64)
+    for k in range(length):
+        total = total * HASH_FACTOR + codes[:, k]
+    return total
+
+
+class PieceIndex(dict):
+    """Number of each piece; beginnings of pieces that are none themselves have the number PREFIX.
+
+    ``by_length`` has the same entries as sorted hashes and their numbers, to look up many substrings at once.
+    """
+
+    def __init__(self, pieces: list[str]):
+        super().__init__({p[:k]: PREFIX for p in pieces for k in range(1, len(p))} | {p: k for k, p in enumerate(pieces)})
+        groups = defaultdict(list)
+        for piece in self:
+            groups[len(piece)].append(piece)
+        self.by_length = []
+        for length in range(1, len(groups) + 1):
+            found = hashes(groups[length], length)
+            order = np.argsort(found)
+            self.by_length.append((found[order], np.array([self[p] for p in groups[length]])[order]))
+
+
+def piece_index(pieces: list[str]) -> PieceIndex:
+    return PieceIndex(pieces)
 
 
 class Lattice:
     """Every way to cut some words into vocabulary pieces, as spans (start, end, word, piece).
 
     A character that is no piece by itself is a span with piece -1. Spans with equal start and
-    end are handled together, so all words move forward (or backward) at once. Takes up to 4096
+    end are handled together, so all words move forward (or backward) at once. Takes a few thousand
     words of up to 48 letters.
     """
 
-    def __init__(self, some: list[str], index: dict[str, int]):
-        spans = []  # end, start, word and piece + 1 packed into one integer, so that sorting them is cheap
-        for w, word in enumerate(some):
-            marked = WORD_START + word
-            for i in range(len(marked)):
-                at = i << 29 | w << 17
-                if index.get(marked[i], PREFIX) == PREFIX:
-                    spans.append((i + 1) << 35 | at)
-                for j in range(i + 1, len(marked) + 1):
-                    piece = index.get(marked[i:j])
-                    if piece is None:
-                        break
-                    if piece != PREFIX:
-                        spans.append(j << 35 | at | piece + 1)
-        spans = np.sort(np.array(spans))
-        self.end, self.start = spans >> 35, spans >> 29 & 63
-        self.word, self.piece = spans >> 17 & 4095, (spans & 131071) - 1
+    def __init__(self, some: list[str], index: PieceIndex):
+        marked = [WORD_START + word for word in some]
+        self.lengths = np.fromiter(map(len, marked), int, len(marked))
+        codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        word = np.repeat(np.arange(len(marked)), self.lengths)
+        start = np.arange(len(codes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        at, total = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        single, spans = np.full(len(codes), PREFIX), []
+        for length, (known, numbers) in enumerate(index.by_length, 1):
+            inside = start[at] + length <= self.lengths[word[at]]
+            at, total = at[inside], total[inside]
+            total = total * HASH_FACTOR + codes[at + length - 1]
+            place = np.minimum(np.searchsorted(known, total), len(known) - 1)
+            found = known[place] == total
+            at, total, piece = at[found], total[found], numbers[place[found]]
+            whole = piece != PREFIX
+            spans.append((start[at[whole]], start[at[whole]] + length, word[at[whole]], piece[whole]))
+            if length == 1:
+                single[at] = piece
+        rare = np.flatnonzero(single == PREFIX)
+        spans.append((start[rare], start[rare] + 1, word[rare], np.full(len(rare), -1)))
+        columns = [np.concatenate(column) for column in zip(*spans)]
+        order = np.argsort(columns[1] * (self.lengths.max() + 1) + columns[0], kind="stable")
+        self.start, self.end, self.word, self.piece = (column[order] for column in columns)
         step = (np.diff(self.start) != 0) | (np.diff(self.end) != 0)
         edges = np.flatnonzero(np.r_[True, step, True]).tolist()
         self.steps = [slice(a, b) for a, b in zip(edges, edges[1:])]
-        self.lengths = np.fromiter(map(len, some), int, len(some)) + 1
 
     def forward(self, weight: np.ndarray) -> np.ndarray:
         """Total weight of all cuts up to each position; ``weight`` has an entry or row per span."""
@@ -108,7 +140,7 @@ class Lattice:
         return total
 
 
-def long_word_score(word: str, index: dict[str, int], probabilities: np.ndarray) -> np.ndarray:
+def long_word_score(word: str, index: PieceIndex, probabilities: np.ndarray) -> np.ndarray:
     """As word_scores for one word of any length: totals are rescaled as they would become too small."""
     marked = WORD_START + word
     totals, scale = {0: np.ones(probabilities.shape[1])}, np.zeros(probabilities.shape[1])
@@ -128,7 +160,7 @@ def long_word_score(word: str, index: dict[str, int], probabilities: np.ndarray)
     return scale + np.log(totals[len(marked)])
 
 
-def word_scores(some: list[str], index: dict[str, int], probabilities: np.ndarray) -> np.ndarray:
+def word_scores(some: list[str], index: PieceIndex, probabilities: np.ndarray) -> np.ndarray:
     """Log probability of each word in each language, summed over all segmentations."""
     lengthy = [k for k, word in enumerate(some) if len(word) > MAX_WORD]
     if lengthy:
@@ -143,7 +175,7 @@ def word_scores(some: list[str], index: dict[str, int], probabilities: np.ndarra
     return np.log(np.maximum(total[lattice.lengths, np.arange(len(some))], 1e-300))
 
 
-def expected_pieces(some: list[str], counts: np.ndarray, language: np.ndarray, index: dict[str, int],
+def expected_pieces(some: list[str], counts: np.ndarray, language: np.ndarray, index: PieceIndex,
                     probabilities: np.ndarray) -> np.ndarray:
     """Expected count of each piece (rows) in each language (columns) over the words' segmentations."""
     lattice = Lattice(some, index)
@@ -178,34 +210,36 @@ def train(docs: DataFrame, vocabulary_file: str, docs_per_language: int = TRAINI
     sample = (labelled.select("lang", "order").distinct().withColumn("place", F.row_number().over(lowest))
               .filter(F.col("place") <= docs_per_language).select("lang", "order"))
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch["text"].map(lambda text: [w[k:k + MAX_WORD] for w in words(text) for k in range(0, len(w), MAX_WORD)])
-            yield pd.DataFrame({"lang": batch["lang"], "word": parts}).explode("word").dropna()
+            for lang, text in zip(*batch.columns):
+                parts = [w[k:k + MAX_WORD] for w in words(text.as_py()) for k in range(0, len(w), MAX_WORD)]
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(parts)), pa.array(parts, pa.string())], ["lang", "word"])
 
     counts = stored(labelled.join(broadcast_if_small(stored(sample, "language-sample")), ["lang", "order"]).select("lang", "text")
-                    .mapInPandas(split, "lang string, word string").groupBy("lang", "word").count(), "language-words")
+                    .mapInArrow(split, "lang string, word string").groupBy("lang", "word").count(), "language-words")
     languages = [r.lang for r in counts.select("lang").distinct().orderBy("lang").collect()]
     table = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
     table[-1] = RARE
     counts = counts.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     for _ in range(passes if languages else 0):
-        def expect(batches: Iterator[pd.DataFrame], now: np.ndarray = table) -> Iterator[pd.DataFrame]:
+        def expect(batches: Iterator[pa.RecordBatch], now: np.ndarray = table) -> Iterator[pa.RecordBatch]:
             index = piece_index(pieces)
             total = np.zeros_like(now)
             for batch in batches:
-                language = np.searchsorted(languages, batch["lang"])
-                for k in range(0, len(batch), WORDS_AT_ONCE):
-                    at = slice(k, k + WORDS_AT_ONCE)
-                    total += expected_pieces(batch["word"][at].tolist(), batch["count"][at].to_numpy(),
-                                             language[at], index, now)
+                for k in range(0, batch.num_rows, WORDS_AT_ONCE):
+                    lang, word, count = batch.slice(k, WORDS_AT_ONCE).columns
+                    total += expected_pieces(word.to_pylist(), count.to_numpy(), np.searchsorted(languages, lang.to_pylist()),
+                                             index, now)
             piece, lang = np.nonzero(total)
-            yield pd.DataFrame({"piece": piece, "lang": lang, "n": total[piece, lang]})
+            yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(lang, pa.int32()), pa.array(total[piece, lang])],
+                                             ["piece", "lang", "n"])
 
-        sums = (counts.mapInPandas(expect, "piece int, lang int, n double")
-                .groupBy("piece", "lang").agg(F.sum("n").alias("n")).toPandas())
+        sums = (counts.mapInArrow(expect, "piece int, lang int, n double")
+                .groupBy("piece", "lang").agg(F.sum("n").alias("n")).collect())
         table = np.zeros_like(table)
-        table[sums["piece"], sums["lang"]] = sums["n"]
+        for piece, lang, n in sums:
+            table[piece, lang] = n
         table = np.maximum(table / np.maximum(table.sum(axis=0), 1), RARE)
     return LanguageModel(languages, pieces, table)
 
@@ -218,8 +252,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     languages, pieces, table = model.languages, model.pieces, model.probabilities
 
-    @F.pandas_udf("lang_pred string, score double")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         index = piece_index(pieces)
         known: dict[str, int] = {}  # row of a word in scores
         scores = np.empty((CACHED_WORDS, len(languages)))
@@ -239,7 +273,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             rows = []
             for some in batched(texts, TEXTS_AT_ONCE):
-                found = [Counter(words(text) if languages else []) for text in some]
+                found = [Counter(words(text.as_py()) if languages else []) for text in some]
                 learn(found)
                 for counts in found:
                     if not counts:
@@ -250,7 +284,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     rows.append((languages[best], float(1 / np.exp(total - total[best]).sum())))
                 while known and len(next(reversed(known))) > MAX_WORD:
                     known.popitem()  # long words, which were learned last, aren't worth their memory
-            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
+            names, scored = zip(*rows) if rows else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scored, pa.float64())], ["lang_pred", "score"])
 
     kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
     found = docs.select(*kept, judge(F.col("text")).alias("judged language"))
