@@ -31,7 +31,7 @@ WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 # Longer words are scored one by one, with rescaling; training, which needs both passes, cuts them.
 MAX_WORD = 48
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 WORDS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 200  # their new words are scored together
 PREFIX = -2

@@ -55,8 +55,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
-        self.of_words = Tokenizer.from_file(path)
-        self.of_words.normalizer = None
+        self.of_words = Tokenizer(self.tokenizer.model)  # the same vocabulary in memory, no normalizer
         self.of_words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
