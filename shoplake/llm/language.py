@@ -31,7 +31,7 @@ WORD = re.compile(r"[^\W\d_]+")
 WORD_START = "▁"
 # Longer words are scored one by one, with rescaling; training, which needs both passes, cuts them.
 MAX_WORD = 48
-CACHED_WORDS = 50_000
+CACHED_WORDS = 200_000
 WORDS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 200  # their new words are scored together
 PREFIX = -2
@@ -288,7 +288,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scored, pa.float64())], ["lang_pred", "score"])
 
     kept = [F.col(c) for c in docs.columns if c not in ("lang_pred", "score")]
-    found = docs.select(*kept, judge(F.col("text")).alias("judged language"))
+    once = judge.asNondeterministic()  # else a filter on the result would judge every text twice
+    found = docs.select(*kept, once(F.col("text")).alias("judged language"))
     return found.select(*kept, "judged language.lang_pred", "judged language.score")
 
 

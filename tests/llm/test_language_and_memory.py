@@ -54,6 +54,8 @@ def test_documents_go_for_their_language_or_a_low_score(spark):
     wanted = {r.doc_id for r in language.in_known_language(docs, languages=["yy"]).collect()}
     assert wanted == {*range(100, 130), 201}
     assert language.in_known_language(docs, least_score=1.1).count() == 0
+    plan = language.in_known_language(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1  # each text is judged once
 
 
 def test_encoder_memory_is_bounded_by_bytes():
