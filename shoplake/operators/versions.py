@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import ts_literal
+from shoplake.functions.dates import date_literal, ts_literal
 
 _RANK = "__version_rank"
 
@@ -96,6 +96,16 @@ def current_state(df: DataFrame, table: str) -> DataFrame:
     return pick_version(df, key, list(leading), newest)
 
 
+def compacted(df: DataFrame, table: str, keep_from) -> DataFrame:
+    """A shorter change log that gives the same current state.
+
+    Rows loaded since ``keep_from`` stay, each once; of the older ones only the version that counts
+    for each entity stays.
+    """
+    kept = F.col("dt") >= date_literal(keep_from)
+    return df.where(kept).distinct().unionByName(current_state(df.where(~kept), table))
+
+
 def versions_per_window(df: DataFrame, windows: dict, key: str = "id",
                         order_by: Sequence[str] = ("modified_date", "dt"), newest: bool = True,
                         load_col: str = "dt", label: str = "window") -> DataFrame:

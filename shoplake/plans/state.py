@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import versions
-from shoplake.session import warehouse_folder
+from shoplake.session import job_folder, warehouse_folder
 from shoplake.sinks.tables import overwrite_table
-from shoplake.sources.tables import Warehouse
+from shoplake.sources.tables import CHANGE_LOGS, Warehouse, read_table, table_path
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, target: str | None) -> DataFrame:
@@ -75,3 +76,21 @@ def order_status_history(spark: SparkSession, root: str) -> DataFrame:
         F.col("first.modified_date").alias("first_modified"),
         F.col("last.modified_date").alias("last_modified"),
         "statuses")
+
+
+def change_log_compaction(spark: SparkSession, root: str, keep_from=_dt.date(2020, 8, 1), target: str | None = None) -> DataFrame:
+    """Write shorter copies of the five change logs, and count each load day's rows before and after.
+
+    The copies go to a new folder, laid out like ``root``, so readers of the original logs are not
+    disturbed; they can move to ``target`` when this job has ended.
+    """
+    target = target or job_folder(spark, "compacted-logs")
+    counts = []
+    for name in CHANGE_LOGS:
+        log = read_table(spark, root, name)
+        versions.compacted(log, name, keep_from).write.parquet(table_path(target, name))
+        rows = log.select("dt", F.lit(1).alias("before"), F.lit(0).alias("after")).unionByName(
+            read_table(spark, target, name).select("dt", F.lit(0).alias("before"), F.lit(1).alias("after")))
+        counts.append(rows.groupBy(F.lit(name).alias("table_name"), "dt")
+                      .agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after")))
+    return reduce(DataFrame.unionByName, counts)
