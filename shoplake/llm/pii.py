@@ -15,7 +15,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import documents, stored, text_or_empty
+from shoplake.llm.common import documents, running, stored, text_or_empty, with_value
 
 KINDS = ("email", "ip", "card", "phone")
 # Each pattern finds the leftmost, longest, non-overlapping matches. Possessive repeats and the checks that a
@@ -44,17 +44,19 @@ MIN_PROBABILITY = 0.9
 
 
 def located(text: Column, matches: Column, pattern: str) -> Column:
-    """(start, value) of each match, in code points; ``matches`` are the pattern's matches in order."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    empty = F.array().cast("array<struct<start:int,value:string>>")
-    walked = F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("value")),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda a, m: F.struct(
-            (a["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.concat(a["found"], F.array(F.struct((a["at"] + m["gap"]).alias("start"), m["value"].alias("value"))))
-            .alias("found")))
-    return F.when(F.size(matches) > 0, walked["found"]).otherwise(empty)
+    """(start, value, before) of each match; start is in code points, before is the text since the last match, its end only.
+
+    ``matches`` are the pattern's matches in order.
+    """
+    def placed(gaps: Column) -> Column:
+        steps = F.zip_with(gaps, matches, lambda gap, value: F.length(gap) + F.length(value))
+        ends = F.zip_with(running(steps, lambda a, b: a + b), matches, lambda end, value: F.struct(
+            (end - F.length(value)).alias("start"), value.alias("value")))
+        return F.zip_with(ends, gaps, lambda m, gap: F.struct(
+            m["start"].alias("start"), m["value"].alias("value"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before")))
+
+    empty = F.array().cast("array<struct<start:int,value:string,before:string>>")
+    return F.when(F.size(matches) > 0, with_value(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), placed)).otherwise(empty)
 
 
 def digits(value: Column) -> Column:
@@ -80,12 +82,10 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def described(text: Column, spans: Column, kind: str, base: bool) -> Column:
+def described(spans: Column, kind: str, base: bool) -> Column:
     """Add what the labelers say (1 for, -1 against, 0 no opinion) and the classifier's features."""
     def one(s: Column) -> Column:
-        value, figures = s["value"], digits(s["value"])
-        before = F.substring(text, F.greatest(s["start"] + 1 - CONTEXT_CHARS, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARS)))
-        before = F.when(s["start"] > 0, before).otherwise("")
+        value, figures, before = s["value"], digits(s["value"]), s["before"]
         vote = lambda yes, no=F.lit(False): F.when(yes, 1).when(no, -1).otherwise(0)
         if kind == "email":
             shape, listed = vote(value.contains("@") | value.rlike("dot")), vote(F.lower(value).rlike(rf"\W(?:{'|'.join(TOP_DOMAINS)})$"))
@@ -104,6 +104,19 @@ def described(text: Column, spans: Column, kind: str, base: bool) -> Column:
     return F.transform(spans, one)
 
 
+def without_overlaps(spans: Column) -> Column:
+    """Base spans, and those of the others that overlap none of them, by start."""
+    none_ahead = F.lit(2**31 - 1)
+
+    def apart(ordered: Column) -> Column:
+        ends = running(F.transform(ordered, lambda s: F.when(s["base"], s["end"]).otherwise(0)), F.greatest)
+        starts = F.transform(F.reverse(ordered), lambda s: F.when(s["base"], s["start"]).otherwise(none_ahead))
+        return with_value(ends, lambda past: with_value(F.reverse(running(starts, F.least)), lambda ahead: F.filter(
+            ordered, lambda s, k: s["base"] | ((F.get(past, k) <= s["start"]) & (F.get(ahead, k) >= s["end"])))))
+
+    return with_value(F.array_sort(spans), apart)
+
+
 def candidate_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, spans): base spans, and proposed spans that overlap none of them, with votes and features."""
     text = F.col("text")
@@ -117,11 +130,8 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
         F.when(may_hold.get((k, b), F.lit(True)), F.regexp_extract_all("text", F.lit(p), F.lit(0))).otherwise(none)
         .alias(name(k, b)) for k, b, p in wanted])
     placed = matched.select("doc_id", "text", *[located(text, F.col(name(k, b)), p).alias(name(k, b)) for k, b, p in wanted])
-    spans = lambda k, b: described(text, F.filter(name(k, b), lambda s: is_valid(k, s["value"])) if b else F.col(name(k, b)), k, b)
-    sure = placed.select("doc_id", F.concat(*[spans(k, True) for k in BASE]).alias("sure"),
-                         F.concat(*[spans(k, False) for k in LOOSE]).alias("proposed"))
-    apart = F.filter("proposed", lambda p: ~F.exists("sure", lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])))
-    return sure.select("doc_id", F.concat("sure", apart).alias("spans"))
+    spans = lambda k, b: described(F.filter(name(k, b), lambda s: is_valid(k, s["value"])) if b else F.col(name(k, b)), k, b)
+    return placed.select("doc_id", without_overlaps(F.concat(*[spans(k, b) for k, b, _ in wanted])).alias("spans"))
 
 
 def _sum(terms: list[Column]) -> Column:

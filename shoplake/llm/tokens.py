@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import simple8b
-from shoplake.llm.common import broadcast_if_small, documents
+from shoplake.llm.common import broadcast_if_small, documents, held
 from shoplake.session import job_folder
 
 END_ID = 2
@@ -31,7 +31,6 @@ CACHED_LENGTH = 24
 # Letters followed by ASCII marks; an apostrophe may start a token of its own kind.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 BLOCKS = "part int, block int, before long, doc_ids array<long>, lengths array<long>, words binary"
-_ENCODERS: dict[str, "WordEncoder"] = {}
 
 
 def is_plain(word: str) -> bool:
@@ -88,12 +87,6 @@ class WordEncoder:
         return ids
 
 
-def _encoder(path: str) -> WordEncoder:
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
-
-
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Encode whole texts in ascending doc_id order (nulls first) and store the blocks under ``path``.
 
@@ -101,7 +94,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     doc_ids stay separate documents, in order of their text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = held(("word encoder", tokenizer_file), lambda: WordEncoder(tokenizer_file)), TaskContext.get().partitionId()
         block, before, held = 0, 0, 0
         doc_ids: list[int | None] = []
         lengths: list[int] = []

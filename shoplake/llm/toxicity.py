@@ -42,36 +42,48 @@ def _steps(category: str, before: Sequence[str]) -> Pipeline:
     return Pipeline(stages=[words, inputs, LogisticRegression(featuresCol="inputs", labelCol=category, regParam=0.001, maxIter=25)])
 
 
-def _apply(model: PipelineModel, df: DataFrame, category: str) -> DataFrame:
+def _fit(steps: Pipeline, data: DataFrame, category: str) -> PipelineModel | float:
+    """A fitted model; where all labels are alike, their value, and 0 where there are none."""
+    seen = data.agg(F.min(category).alias("least"), F.max(category).alias("most")).head()
+    return steps.fit(data) if seen.least != seen.most else float(seen.least or 0)
+
+
+def _apply(model: PipelineModel | float, df: DataFrame, category: str) -> DataFrame:
     """Add p_<category>, the model's probability."""
+    if isinstance(model, float):
+        return df.withColumn(f"p_{category}", F.lit(model))
     scored = model.transform(df).withColumn(f"p_{category}", vector_to_array("probability")[1])
     return scored.drop("chosen", "inputs", "rawPrediction", "probability", "prediction")
 
 
-def train_chain(labelled: DataFrame, categories: Sequence[str] = CATEGORIES, max_rows: int = TRAINING_ROWS,
-                folds: int = FOLDS) -> list[PipelineModel]:
+def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = CATEGORIES,
+                max_rows: int = TRAINING_ROWS, folds: int = FOLDS) -> list[PipelineModel | float]:
     """Fit one model per category, in order, on at most ``max_rows`` labelled documents.
 
-    ``labelled`` has doc_id, text and a 0/1 column per category. The rows with the lowest hash of
-    doc_id are used. Rows without text or with a missing label teach nothing. Needs both values of
-    every category.
+    ``docs`` has doc_id and text, ``labels`` doc_id and a 0/1 column per category. The labelled
+    documents with the lowest hash of doc_id are chosen by id alone; only their texts are looked up.
+    Rows without text or with a missing label teach nothing. A category whose labels are all alike gets
+    their value as its probability, and 0 if there are none.
     """
-    ids = (labelled.dropna(subset=["doc_id", *categories]).select("doc_id").distinct()
+    known = labels.select("doc_id", *categories).dropna().distinct()
+    ids = (known.select("doc_id").distinct().join(docs.where("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi")
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = labelled.dropna(subset=["text", *categories]).join(ids, "doc_id")
+    chosen = stored(known.join(F.broadcast(ids), "doc_id", "left_semi"), "chain-labels")
+    # At most max_rows ids, each with a row per combination of labels.
+    rows = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     data = stored(word_features(rows).select("words", "length", *[F.col(c).cast("double") for c in categories],
                                              F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(folds)).alias("fold")), "chain-training")
     models = []
     for k, category in enumerate(categories):
         steps = _steps(category, categories[:k])
-        models.append(steps.fit(data))
+        models.append(_fit(steps, data, category))
         if k + 1 < len(categories):
-            held_out = [_apply(steps.fit(data.filter(F.col("fold") != f)), data.filter(F.col("fold") == f), category) for f in range(folds)]
+            held_out = [_apply(_fit(steps, data.filter(F.col("fold") != f), category), data.filter(F.col("fold") == f), category) for f in range(folds)]
             data = stored(reduce(DataFrame.unionByName, held_out), "chain-training")
     return models
 
 
-def judge(docs: DataFrame, models: Sequence[PipelineModel], categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def judge(docs: DataFrame, models: Sequence[PipelineModel | float], categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Add p_<category> for every category to (doc_id, text); a null text is judged as an empty one."""
     scored = word_features(docs.select("doc_id", "text"))
     for category, model in zip(categories, models):
@@ -84,6 +96,6 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").select(
         "doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    models = train_chain(docs.select("doc_id", "text").join(labels, "doc_id"))
+    models = train_chain(docs, labels)
     found = judge(docs, models).filter(F.col("p_toxic") >= THRESHOLD)
     return found.select("doc_id", F.lit(True).alias("toxic"), "p_low_quality", "p_toxic")

@@ -331,7 +331,8 @@ def test_toxicity_on_held_out_documents(spark):
         return k, " ".join(rng.sample(text, len(text))), int(poor), int(toxic)
 
     frame = lambda a, b: spark.createDataFrame([document(k) for k in range(a, b)], "doc_id long, text string, low_quality int, toxic int")
-    models = toxicity.train_chain(frame(0, 600))
+    labelled = frame(0, 600)
+    models = toxicity.train_chain(labelled, labelled)
     held_out = frame(600, 800)
     found = {r.doc_id: r.p_toxic for r in toxicity.judge(held_out, models).collect()}
     assert sum((found[r.doc_id] >= 0.5) == bool(r.toxic) for r in held_out.collect()) >= 190
