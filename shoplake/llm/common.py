@@ -18,7 +18,7 @@ T = TypeVar("T")
 _HELD: dict[Hashable, object] = {}
 
 
-def held(key: Hashable, build: Callable[[], T]) -> T:
+def kept_in_worker(key: Hashable, build: Callable[[], T]) -> T:
     """A large object that a Python worker keeps for its next tasks.
 
     A worker holds one at a time: when a job asks for another, the last job's goes first.

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import broadcast_if_small, documents, held, stored, with_columns_replaced
+from shoplake.llm.common import broadcast_if_small, documents, kept_in_worker, stored, with_columns_replaced
 
 TRAINING_DOCS = 500
 TRAINING_PASSES = 2
@@ -224,7 +224,7 @@ def train(docs: DataFrame, vocabulary_file: str, docs_per_language: int = TRAINI
     counts = counts.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     for _ in range(passes if languages else 0):
         def expect(batches: Iterator[pa.RecordBatch], now: np.ndarray = table) -> Iterator[pa.RecordBatch]:
-            index = held(("pieces", *pieces), lambda: piece_index(pieces))
+            index = kept_in_worker(("pieces", *pieces), lambda: piece_index(pieces))
             total = np.zeros_like(now)
             for batch in batches:
                 for k in range(0, batch.num_rows, WORDS_AT_ONCE):
@@ -254,7 +254,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = held(("pieces", *pieces), lambda: piece_index(pieces))
+        index = kept_in_worker(("pieces", *pieces), lambda: piece_index(pieces))
         known: dict[str, int] = {}  # row of a word in scores
         scores = np.empty((CACHED_WORDS, len(languages)))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import simple8b
-from shoplake.llm.common import broadcast_if_small, documents, held
+from shoplake.llm.common import broadcast_if_small, documents, kept_in_worker
 from shoplake.session import job_folder
 
 END_ID = 2
@@ -94,7 +94,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     doc_ids stay separate documents, in order of their text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = held(("word encoder", tokenizer_file), lambda: WordEncoder(tokenizer_file)), TaskContext.get().partitionId()
+        encoder, part = kept_in_worker(("word encoder", tokenizer_file), lambda: WordEncoder(tokenizer_file)), TaskContext.get().partitionId()
         block, before, held = 0, 0, 0
         doc_ids: list[int | None] = []
         lengths: list[int] = []
