@@ -3,7 +3,9 @@
 Every vector is represented by the order of its nearest pivots. Each pivot has an inverted file
 of the vectors that count it among their nearest, with its place in their order. A query walks
 the files of its own nearest pivots and adds up how far the places are apart (Spearman's
-footrule); the vectors with the smallest distance are then compared exactly.
+footrule); the vectors with the smallest distance are then compared exactly. To index them, vectors
+get one more component that makes all of them equally long, so the largest inner product is the
+smallest angle.
 """
 
 from __future__ import annotations
@@ -16,15 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import stored
-
 PIVOTS = 256
 CANDIDATES_PER_PIVOT = 16
 PREFIX = 64
 RERANK_SHARE = 0.15
 NEIGHBOURS = 20
 BLOCK_VECTORS = 32_768
-QUERY_BLOCK = 512
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -33,15 +32,20 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.filter(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0))
 
 
-def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
-    """Up to ``count`` distinct vectors that point far apart, scaled to length one.
+def equally_long(vectors: np.ndarray, square: float) -> np.ndarray:
+    """Append a component to each vector that brings its squared length to ``square``."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(square - (vectors ** 2).sum(axis=1), 0))])
+
+
+def choose_pivots(vectors: DataFrame, square: float, count: int = PIVOTS) -> np.ndarray:
+    """Up to ``count`` distinct vectors that point far apart, made equally long and scaled to length one.
 
     Each is the candidate farthest from those before it, so a large group of near copies gets few
     pivots. The candidates are the vectors with the lowest hash.
     """
     rows = (vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding")
             .limit(CANDIDATES_PER_PIVOT * count).collect())
-    candidates = np.array([r.embedding for r in rows], np.float64)
+    candidates = equally_long(np.array([r.embedding for r in rows], np.float64), square)
     candidates /= np.linalg.norm(candidates, axis=1, keepdims=True)
     chosen, nearest_cosine = [0], np.full(len(candidates), -np.inf)
     while len(chosen) < min(count, len(candidates)):
@@ -56,7 +60,7 @@ def pivot_order(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndar
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :prefix]
 
 
-def packed_blocks(vectors: DataFrame, size: int, parts: int) -> DataFrame:
+def packed_blocks(vectors: DataFrame, parts: int) -> DataFrame:
     """Pack vectors into ``parts`` blocks by a hash of their id: (block, ids, vectors), ids ascending."""
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id", kind="stable")
@@ -105,42 +109,53 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, pivots: i
     """The k vectors with the largest inner product found for each query: (query_id, rank, vec_id, score).
 
     Queries are the rows of (vec_id, embedding) for which ``is_query`` holds; a query is not its own
-    neighbour. All vectors are indexed, in blocks of bounded size; only the pivots come from a
-    sample. In each block ``rerank_share`` of the vectors are compared exactly; 0.15 keeps recall
-    above 0.9 on vectors of length one. Null, zero and non-finite vectors take no part. Ties go
-    to the smaller vec_id; an id on several rows counts as several vectors.
+    neighbour. All vectors are indexed, in blocks of bounded size that stay where they are while the
+    queries are sent to each; only the pivots come from a sample. In each block ``rerank_share`` of
+    the vectors are compared exactly; 0.15 keeps recall above 0.9, also on vectors of unequal
+    length. Null, zero and non-finite vectors take no part. Ties go to the smaller vec_id. An id on
+    several rows counts as several vectors, but asks once, with the first of them in array order.
     """
     valid = usable(vectors.select("vec_id", "embedding").dropna())
-    total = valid.count()
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    total, square = valid.agg(F.count("*"), F.max(squares)).head()
     if not total:
         return valid.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    points = choose_pivots(valid, pivots)
-    prefix = min(prefix, len(points))
-    width = points.shape[1]
-    index = stored(packed_blocks(valid, BLOCK_VECTORS, -(-total // BLOCK_VECTORS)), "vector-blocks")
-    asked = valid.filter(is_query)
-    queries = packed_blocks(asked, QUERY_BLOCK, max(1, -(-asked.count() // QUERY_BLOCK)))
-    parts = index.select(F.max("block")).head()[0]
-    tiles = (queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-                            F.explode(F.sequence(F.lit(0), F.lit(parts))).alias("block"))
-             .join(index, "block").repartition("block", "query_block"))
+    points = choose_pivots(valid, square, pivots)
+    prefix, width = min(prefix, len(points)), points.shape[1] - 1
+    parts = -(-total // BLOCK_VECTORS)
+    # With fewer blocks than cores, each block serves its queries in several tasks.
+    slices = max(1, valid.sparkSession.sparkContext.defaultParallelism // parts)
+    index = packed_blocks(valid, parts).select(
+        F.explode(F.sequence(F.col("block") * slices, F.col("block") * slices + (slices - 1))).alias("task"), "ids", "vectors",
+        F.lit(None).cast("long").alias("query_id"), F.lit(None).cast("array<double>").alias("query"))
+    asked = valid.filter(is_query).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").cast("array<double>").alias("query"))
+    sent = asked.select(
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("block"), F.lit(None).cast("binary").alias("ids"),
+        F.lit(None).cast("binary").alias("vectors"), "query_id", "query")
+    sent = sent.withColumn("task", (F.col("block") * slices + F.pmod(F.xxhash64("query_id"), F.lit(slices))).cast("int"))
+    tasks = (index.unionByName(sent.drop("block")).repartitionById(parts * slices, F.col("task"))
+             .sortWithinPartitions(F.col("query_id").asc_nulls_first()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, files = None, None
+        """Search one block, which comes first, for the queries after it."""
+        ids = None
         for batch in batches:
-            for tile in batch.to_pylist():
-                ids = np.frombuffer(tile["ids"], np.int64)
-                block = np.frombuffer(tile["vectors"], np.float64).reshape(-1, width)
-                if tile["block"] != last:
-                    last, files = tile["block"], inverted_files(pivot_order(block, points, prefix), len(points))
-                asking = np.frombuffer(tile["queries"], np.float64).reshape(-1, width)
-                found = search_block(ids, block, files, np.frombuffer(tile["query_ids"], np.int64), asking,
-                                     pivot_order(asking, points, prefix), k, rerank_share)
+            if ids is None:
+                if not batch.num_rows or not batch["ids"][0].is_valid:
+                    return  # no vector has this block
+                ids = np.frombuffer(batch["ids"][0].as_py(), np.int64)
+                block = np.frombuffer(batch["vectors"][0].as_py(), np.float64).reshape(-1, width)
+                files = inverted_files(pivot_order(equally_long(block, square), points, prefix), len(points))
+                batch = batch.slice(1)
+            if batch.num_rows:
+                asking = batch["query"].flatten().to_numpy().reshape(-1, width)
+                found = search_block(ids, block, files, batch["query_id"].to_numpy(), asking,
+                                     pivot_order(asking, points[:, :width], prefix), k, rerank_share)
                 columns = [np.concatenate(c) for c in zip(*found)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id"))), 1, k)
-    return (tiles.mapInArrow(search, "query_id long, vec_id long, score double")
+    return (tasks.mapInArrow(search, "query_id long, vec_id long, score double")
             .groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("place", "v"))
             .select("query_id", (F.col("place") + 1).alias("rank"), "v.vec_id", (-F.col("v.order")).alias("score")))
 
