@@ -13,10 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import broadcast_if_small, documents, stored, text_or_empty
+from shoplake.llm.common import BROADCAST_ROWS, broadcast_if_small, documents, stored, text_or_empty
 
 WINDOW_TOKENS = 10
 MIN_LITERALS = 6
+SHORTEST_DROP = 4
+FILTER_CELLS = 1 << 20
 # Units that can follow a number: length, mass, volume, time, money.
 UNITS = ("mm cm m km in ft yd mi mg g kg t lb lbs oz ml l s sec min h hr hrs day days week weeks month months year "
          "years hour hours minute minutes second seconds meter meters metre metres kilometer kilometers kilometre "
@@ -71,10 +73,12 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
             .filter(F.col("words")[0] != "").withColumn("length", F.least(F.size("words"), F.lit(WINDOW_TOKENS))))
 
 
-def item_windows(items: DataFrame) -> DataFrame:
-    """All windows of plain words, and those template windows that have slots and six literal words at least.
+def item_windows(items: DataFrame, literals: int = MIN_LITERALS) -> DataFrame:
+    """All windows of plain words, and those template windows that have slots and enough literal words.
 
-    ``free`` windows are plain words without a number, a unit or a name, apart from first words of sentences.
+    ``free`` windows are plain words without a number, a unit or a name, apart from first words of
+    sentences. Nothing has to be checked around them, so each is there once, with the smallest item
+    that has it and how many ``items`` do.
     """
     def slots(column: str) -> Column:
         return F.size(F.filter(F.slice(column, F.col("w.at") + 1, F.col("length")), lambda t: t.isin(*SLOTS)))
@@ -82,12 +86,43 @@ def item_windows(items: DataFrame) -> DataFrame:
     def exploded(column: str) -> DataFrame:
         return items.select("*", F.explode(windows(F.col(column), F.col("length"))).alias("w"))
 
-    plain = exploded("words").select("item_id", "item_key", "w.window", F.col("w.at").alias("item_at"),
-                                     F.lit(True).alias("verbatim"), (slots("inner") == 0).alias("free"))
-    varied = (exploded("kinds").filter((slots("kinds") > 0) & (F.col("length") - slots("kinds") >= MIN_LITERALS))
-              .select("item_id", "item_key", "w.window", F.col("w.at").alias("item_at"), F.lit(False).alias("verbatim"),
-                      F.lit(False).alias("free")))
-    return plain.unionByName(varied).distinct()
+    row = "w.window", "item_id", "item_key", F.col("w.at").alias("item_at")
+    plain = exploded("words").select(*row, F.lit(True).alias("verbatim"), (slots("inner") == 0).alias("free"))
+    varied = (exploded("kinds").filter((slots("kinds") > 0) & (F.col("length") - slots("kinds") >= literals))
+              .select(*row, F.lit(False).alias("verbatim"), F.lit(False).alias("free")))
+    first = F.min(F.struct("item_id", "item_key", "item_at"))
+    free = (plain.filter("free").groupBy("window").agg(first.alias("first"), F.countDistinct("item_id").alias("items"))
+            .select("window", "first.*", F.lit(True).alias("verbatim"), F.lit(True).alias("free"), "items"))
+    slotted = plain.filter("not free").unionByName(varied).distinct()
+    return free.unionByName(slotted.withColumn("items", F.lit(1).cast("long")))
+
+
+def text_windows(docs: DataFrame, lengths: list[int], literals: int = MIN_LITERALS) -> DataFrame:
+    """Windows of all given lengths from one pass over the texts: (doc_id, text_key, at, window).
+
+    Near the end of a text, windows are as long as the words that are left.
+    """
+    sought = [(c, n) for n in lengths for c in ("words", "kinds") if c == "words" or n > literals]
+    count = F.size("words")
+
+    def hashes(column: str, length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(column, i, length)))
+
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_tokens().alias("words"), template().alias("kinds"))
+            .select("doc_id", "text_key", count.alias("count"), F.posexplode(F.concat(*[hashes(c, n) for c, n in sought])).alias("place", "window"))
+            .select("doc_id", "text_key", (F.col("place") % F.col("count")).alias("at"), "window"))
+
+
+def possible_windows(found: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop most windows that are not known, by a set of bits that is small enough for every executor.
+
+    Each known window sets one of 64 bits in one of ``FILTER_CELLS`` cells, however many there are.
+    """
+    cell = F.pmod("window", F.lit(FILTER_CELLS)).alias("cell")
+    bit = F.shiftrightunsigned("window", 40).bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    cells = stored(known.groupBy(cell).agg(F.bit_or(one).alias("bits")), "benchmark-bits")
+    return found.select("*", cell).join(F.broadcast(cells), "cell").filter(F.getbit("bits", bit) == 1).drop("cell", "bits")
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -130,40 +165,42 @@ def consistent_places(places: DataFrame, docs: DataFrame, items: DataFrame) -> D
         return F.array_distinct(F.flatten(F.transform(runs, lambda i: F.sequence(i, i + length - 1))))
 
     marks = F.array_join(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.when(equal(i), "=").otherwise("-")), "")
-    return (places.join(texts, "text_key").join(F.broadcast(own), "item_key")
+    return (places.join(texts, "text_key").join(own, "item_key")
             .filter(_with(marks, lambda m: _with(covered(m), consistent))).select("text_key", "item_key", "start"))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold text of a benchmark item: (doc_id, text_key, item_id, windows).
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shortest: int = 1, literals: int = MIN_LITERALS) -> DataFrame:
+    """Documents that hold text of a benchmark item: (doc_id, text_key, item_id, items, windows).
 
     Every window of a document is compared with all windows of the items; an item shorter than a
     window is one window of its own length, so an item of one word is found wherever that word is.
-    ``windows`` counts the places in the text where a window matches and text_key is a hash of the
-    text. Punctuation and white space don't matter. Null texts match nothing; repeated rows are
-    counted together; an empty benchmark matches nothing.
+    ``shortest`` leaves out items of fewer words. Windows with other numbers, units or names need
+    ``literals`` words that are the same. ``windows`` counts the places in the text where a window
+    matches and text_key is a hash of the text. Text that several items share is reported with the
+    smallest item_id, and ``items`` says how many have it. Punctuation and white space don't matter.
+    Null texts match nothing; repeated rows are counted together; an empty benchmark matches nothing.
     """
-    items = stored(benchmark_items(benchmark), "benchmark-items")
-    known = stored(item_windows(items), "benchmark-windows")
+    items = stored(benchmark_items(benchmark).filter(F.size("words") >= shortest), "benchmark-items")
+    known = stored(item_windows(items, literals), "benchmark-windows")
     lengths = sorted(r.length for r in items.select("length").distinct().collect())
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_tokens().alias("words"), template().alias("kinds"))
-    sought = [(c, n) for n in lengths or [WINDOW_TOKENS] for c in ("words", "kinds") if c == "words" or n > MIN_LITERALS]
-    hits = None
-    for column, length in sought:
-        part = texts.select("doc_id", "text_key", F.inline(windows(F.col(column), length)))
-        hits = part if hits is None else hits.unionByName(part)
+    hits = text_windows(docs, lengths or [WINDOW_TOKENS], literals)
+    if known.count() > BROADCAST_ROWS:
+        hits = possible_windows(hits, known)
     found = stored(hits.join(broadcast_if_small(known), "window").withColumn("start", F.col("at") - F.col("item_at")), "benchmark-hits")
     slotted = found.filter(~F.col("free"))
     places = slotted.groupBy("text_key", "item_key", "start").agg(F.max("verbatim").alias("verbatim"))
     sure = found.filter("free").unionByName(
         slotted.join(consistent_places(places, docs, items), ["text_key", "item_key", "start"], "left_semi").select(found.columns))
-    return sure.groupBy("doc_id", "text_key", "item_id").agg(F.countDistinct("at").alias("windows"))
+    return sure.groupBy("doc_id", "text_key", "item_id").agg(F.max("items").alias("items"), F.countDistinct("at").alias("windows"))
+
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, shortest: int = SHORTEST_DROP) -> DataFrame:
+    """Drop the documents that hold text of a benchmark item of at least ``shortest`` words.
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold text of a benchmark item."""
+    Shorter items are names and phrases that clean documents use too.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
-    leaked = stored(benchmark_matches(docs, benchmark).select("text_key").distinct(), "benchmark-leaks")
+    leaked = stored(benchmark_matches(docs, benchmark, shortest).select("text_key").distinct(), "benchmark-leaks")
     return (rows.join(broadcast_if_small(leaked), "text_key", "left_anti")
             .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]))
 
@@ -171,4 +208,4 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds text of a benchmark item, with the items and how much of them matched."""
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    return benchmark_matches(documents(spark, root), benchmark).select("doc_id", "item_id", "windows")
+    return benchmark_matches(documents(spark, root), benchmark).select("doc_id", "item_id", "items", "windows")
