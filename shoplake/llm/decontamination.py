@@ -60,10 +60,10 @@ def inner_slots(text: str = "text") -> Column:
 
 
 def windows(tokens: Column, length: int | Column) -> Column:
-    """All windows of ``length`` tokens: an array of (at (from 0), window (a hash)), null if there are none."""
+    """All windows of ``length`` tokens: an array of (at (from 0), window (a hash)), empty if there are none."""
     starts = F.sequence(F.lit(0), F.size(tokens) - length)
     found = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, length)).alias("window")))
-    return F.when(F.size(tokens) >= length, found)
+    return F.when(F.size(tokens) >= length, found).otherwise(F.array().cast("array<struct<at:int,window:bigint>>"))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
@@ -98,19 +98,11 @@ def item_windows(items: DataFrame, literals: int = MIN_LITERALS) -> DataFrame:
 
 
 def text_windows(docs: DataFrame, lengths: list[int], literals: int = MIN_LITERALS) -> DataFrame:
-    """Windows of all given lengths from one pass over the texts: (doc_id, text_key, at, window).
-
-    Near the end of a text, windows are as long as the words that are left.
-    """
+    """Windows of all given lengths from one pass over the texts: (doc_id, text_key, at, window)."""
     sought = [(c, n) for n in lengths for c in ("words", "kinds") if c == "words" or n > literals]
-    count = F.size("words")
-
-    def hashes(column: str, length: int) -> Column:
-        return F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(column, i, length)))
-
+    found = F.flatten(F.array(*[windows(F.col(c), n) for c, n in sought]))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_tokens().alias("words"), template().alias("kinds"))
-            .select("doc_id", "text_key", count.alias("count"), F.posexplode(F.concat(*[hashes(c, n) for c, n in sought])).alias("place", "window"))
-            .select("doc_id", "text_key", (F.col("place") % F.col("count")).alias("at"), "window"))
+            .select("doc_id", "text_key", F.inline(found)))
 
 
 def possible_windows(found: DataFrame, known: DataFrame) -> DataFrame:
