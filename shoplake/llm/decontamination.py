@@ -9,6 +9,7 @@ of the item must always stand for the same value in the document, and the other
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +61,10 @@ def inner_slots(text: str = "text") -> Column:
 
 
 def windows(tokens: Column, length: int | Column) -> Column:
-    """All windows of ``length`` tokens: an array of (at (from 0), window (a hash)), empty if there are none."""
+    """All windows of ``length`` tokens: an array of (at (from 0), window (a hash)), null if there are none."""
     starts = F.sequence(F.lit(0), F.size(tokens) - length)
     found = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, length)).alias("window")))
-    return F.when(F.size(tokens) >= length, found).otherwise(F.array().cast("array<struct<at:int,window:bigint>>"))
+    return F.when(F.size(tokens) >= length, found)
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
@@ -98,11 +99,11 @@ def item_windows(items: DataFrame, literals: int = MIN_LITERALS) -> DataFrame:
 
 
 def text_windows(docs: DataFrame, lengths: list[int], literals: int = MIN_LITERALS) -> DataFrame:
-    """Windows of all given lengths from one pass over the texts: (doc_id, text_key, at, window)."""
+    """Windows of all given lengths: (doc_id, text_key, at, window)."""
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_tokens().alias("words"), template().alias("kinds"))
     sought = [(c, n) for n in lengths for c in ("words", "kinds") if c == "words" or n > literals]
-    found = F.flatten(F.array(*[windows(F.col(c), n) for c, n in sought]))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_tokens().alias("words"), template().alias("kinds"))
-            .select("doc_id", "text_key", F.inline(found)))
+    found = [texts.select("doc_id", "text_key", F.inline(windows(F.col(c), n))) for c, n in sought]
+    return reduce(DataFrame.unionByName, found)
 
 
 def possible_windows(found: DataFrame, known: DataFrame) -> DataFrame:

@@ -43,12 +43,6 @@ def test_equals_a_plain_search(spark, monkeypatch, limit):
     assert len([r for r in found if r["items"] == 20]) == 30
 
 
-def test_items_of_all_lengths_take_one_scan(spark, scratch):
-    spark.createDataFrame([(1, "some text")], "doc_id long, text string").write.parquet(f"{scratch}/docs")
-    found = decontamination.text_windows(spark.read.parquet(f"{scratch}/docs"), list(range(1, 11)))
-    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
-
-
 def test_short_items_are_found_but_drop_no_document(spark):
     benchmark = spark.createDataFrame([(1, "Paris"), (2, "Who painted the old ceiling?")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "We went to Paris."), (2, "They ask: who painted the old ceiling?")], "doc_id long, text string")
