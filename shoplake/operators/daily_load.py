@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import as_date, day_of, ts_literal
 from shoplake.operators.metrics import count_in_windows
 from shoplake.operators.versions import newest
-from shoplake.session import job_folder
-from shoplake.sinks.tables import Draft, TableVersions
+from shoplake.sinks.tables import Draft, TableVersions, matched, staged
 from shoplake.sources.tables import Warehouse
 
 LOADED = "loaded_until"
@@ -37,51 +36,64 @@ def summed(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("lines").alias("lines")).where("lines > 0")
 
 
-def recounted_lines(before: Draft, after: Draft, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Ids of lines that may count differently after new versions of some orders and lines."""
-    known = before.table("orders").select("id", F.col("created_date").alias("was"))
-    redated = (after.table("orders").join(orders.select("id"), "id", "left_semi").join(known, "id", "left")
-               .where(~F.col("created_date").eqNullSafe(F.col("was"))).select(F.col("id").alias("customer_order_id")))
-    return (after.table("lines").join(redated, "customer_order_id", "left_semi").select("id")
-            .unionByName(lines.select("id")).distinct())
+def redated_orders(before: Draft, after: Draft, orders: DataFrame) -> DataFrame:
+    """Orders whose order time became known or changed with new versions of some orders."""
+    known = matched(before.table("orders"), orders, ["id"]).select("id", F.col("created_date").alias("was"))
+    return (matched(after.table("orders"), orders, ["id"]).join(known, "id", "left")
+            .where(~F.col("created_date").eqNullSafe(F.col("was"))).select(F.col("id").alias("customer_order_id")))
 
 
-def line_counts(state: Draft, ids: DataFrame | None, sign: int) -> DataFrame:
-    """Dated lines per SKU, listing and order, times ``sign``; of some ids or of all."""
-    lines = state.table("lines") if ids is None else state.table("lines").join(ids, "id", "left_semi")
+def recounted_lines(state: Draft, lines: DataFrame, redated: DataFrame) -> DataFrame:
+    """The lines that may count differently: those with new versions and those of redated orders."""
+    table = state.table("lines")
+    return (matched(table, lines, ["id"]).unionByName(matched(table, redated, ["customer_order_id"]))
+            .dropDuplicates(["id"]).select("article_number", "listing_id", "customer_order_id"))
+
+
+def line_counts(state: Draft, lines: DataFrame, sign: int = 1) -> DataFrame:
+    """Dated lines per SKU, listing and order, times ``sign``."""
     orders = state.table("orders").where("created_date IS NOT NULL").select(F.col("id").alias("customer_order_id"), "created_date")
     return (lines.join(orders, "customer_order_id")
             .groupBy("article_number", "listing_id", "customer_order_id", "created_date")
             .agg((F.count("*") * sign).alias("lines")))
 
 
+def last_days(sku_days: DataFrame) -> DataFrame:
+    return sku_days.groupBy("article_number").agg(F.max("order_day").alias("order_date_last"))
+
+
 def load(tables: TableVersions, orders: DataFrame, lines: DataFrame, until) -> None:
     """Bring the stored tables up to date with newly loaded rows of both logs, ``until`` being their last day.
 
     Loading rows again, or versions older than the stored ones, changes nothing. The listing counts
     are those at midnight as ``until`` begins; after an earlier day is repeated they stay at the last one.
     """
-    spark = tables.spark
     before, after = tables.draft(), tables.draft()
     first = "orders" not in before.tables
-    after.merge(orders, "id", newest, "orders")
-    after.merge(lines, "id", newest, "lines")
-    changes = line_counts(after, None, 1)
-    if not first:
-        path = job_folder(spark, "recounted")
-        recounted_lines(before, after, orders, lines).write.parquet(path)
-        ids = spark.read.schema("id bigint").parquet(path)
-        changes = summed_changes(line_counts(before, ids, -1).unionByName(line_counts(after, ids, 1)))
-    path = job_folder(spark, "changes")
-    changes.write.parquet(path)
-    changes = spark.read.schema(changes.schema).parquet(path)
-
-    by_day = changes.where("article_number IS NOT NULL").withColumn("order_day", day_of("created_date"))
-    parts = after.merge(summed_changes(by_day.select("article_number", "order_day", "lines")),
-                        "article_number", summed, "sku_days")
-    if parts or first:
-        last_days = after.table("sku_days", parts=parts).groupBy("article_number").agg(F.max("order_day").alias("order_date_last"))
-        after.replace(last_days, "article_number", "sku_last_order", parts)
+    if first:
+        after.replace(newest(None, orders), "id", "orders")
+        after.replace(newest(None, lines), "id", "lines")
+        changes = line_counts(after, after.table("lines"))
+    else:
+        orders, lines = staged(orders, "new-orders"), staged(lines, "new-lines")
+        after.amend(orders, ["id"], newest, "orders")
+        after.amend(lines, ["id"], newest, "lines")
+        redated = staged(redated_orders(before, after, orders), "redated")
+        recounted = staged(recounted_lines(before, lines, redated).withColumn("now", F.lit(False)).unionByName(
+            recounted_lines(after, lines, redated).withColumn("now", F.lit(True))), "recounted")
+        changes = summed_changes(line_counts(before, recounted.where("NOT now"), -1)
+                                 .unionByName(line_counts(after, recounted.where("now"))))
+    changes = staged(changes, "changes")
+
+    by_day = summed_changes(changes.where("article_number IS NOT NULL").withColumn("order_day", day_of("created_date"))
+                            .select("article_number", "order_day", "lines"))
+    if first:
+        after.replace(by_day, "article_number", "sku_days")
+        after.replace(last_days(after.table("sku_days")), "article_number", "sku_last_order")
+    else:
+        after.amend(by_day, ["article_number", "order_day"], summed, "sku_days")
+        after.amend(by_day, ["article_number"], lambda old, new: last_days(
+            matched(after.table("sku_days"), new, ["article_number"])), "sku_last_order")
 
     until = max(as_date(until).isoformat(), after.notes.get(LOADED, ""))
     at = _dt.datetime.fromisoformat(until)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplake.session import shared_folder
+from shoplake.session import job_folder, shared_folder
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -56,6 +56,22 @@ def append_new_keys(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write some rows to a new shared folder and read them back.
+
+    Spark then knows their size, and joins a few of them to a large table without shuffling that table.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matched(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose keys ``others`` holds, or with ``left_anti`` those whose keys it lacks; nulls are alike."""
+    same = [F.col(f"rows.`{k}`").eqNullSafe(F.col(f"others.`{k}`")) for k in keys]
+    return rows.alias("rows").join(others.select(*keys).alias("others"), same, how)
+
+
 def read_or_none(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
     try:
         return spark.read.schema(like.schema).parquet(path)
@@ -79,6 +95,9 @@ class TableVersions:
     """
 
     PART = "key_part"
+    REMOVED = "key_removed"
+    # Changed rows stay beside a table's parts until they take this share of its size.
+    CHANGED_SHARE = 0.1
 
     def __init__(self, spark: SparkSession, root: str, parts: int = 32):
         self.spark = spark
@@ -91,6 +110,10 @@ class TableVersions:
         place = jvm.org.apache.hadoop.fs.Path(path)
         return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
 
+    def size(self, folders: Iterable[str]) -> int:
+        """Bytes in some folders under the root."""
+        return sum(fs.getContentSummary(place).getLength() for fs, place in (self.files(f"{self.root}/{f}") for f in folders))
+
     def listed(self, path: str, start: str) -> list[str]:
         fs, place = self.files(path)
         names = [status.getPath().getName() for status in fs.listStatus(place)] if fs.exists(place) else []
@@ -118,7 +141,8 @@ class Draft:
     def __init__(self, target: TableVersions, writer: str | None, tables: dict, notes: dict):
         self.target = target
         self.writer = writer
-        self.tables = tables  # name: {"schema": ..., "folders": {part: folder}}
+        # name: {"schema": ..., "folders": {part: folder}}, and "changes": folder, "keys": [...] after an ``amend``
+        self.tables = tables
         self.notes = notes  # small facts that a job keeps with the version, such as the last day loaded
 
     def _part(self, key: str) -> Column:
@@ -132,7 +156,20 @@ class Draft:
         schema = schema or StructType.fromJson(stored["schema"])
         wanted = stored["folders"] if parts is None else {str(p) for p in parts} & set(stored["folders"])
         folders = [f"{self.target.root}/{stored['folders'][p]}" for p in sorted(wanted)]
-        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+        rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+        if "changes" not in stored:
+            return rows
+        changes, keys = self._changes(name), stored["keys"]
+        if parts is not None:
+            changes = changes.where(self._part(keys[0]).isin([int(p) for p in parts]))
+        return (matched(rows, changes, keys, "left_anti")
+                .unionByName(changes.where(~F.col(self.target.REMOVED)).select(*schema.names)))
+
+    def _changes(self, name: str) -> DataFrame:
+        """Changed rows, and a marked row for each removed key."""
+        stored = self.tables[name]
+        schema = StructType.fromJson(stored["schema"]).add(self.target.REMOVED, "boolean")
+        return self.target.spark.read.schema(schema).parquet(f"{self.target.root}/{stored['changes']}")
 
     def replace(self, rows: DataFrame, key: str, name: str = "rows", parts: Iterable[int] | None = None) -> None:
         """Store ``rows`` as the whole table, or as all rows of the given parts."""
@@ -151,6 +188,8 @@ class Draft:
 
         The old rows are None for a new table. Returns the parts, at most as many as the table has.
         """
+        if "changes" in self.tables.get(name, {}):
+            self.replace(self.table(name), key, name)
         updates = updates.persist()
         parts = [row[0] for row in updates.select(self._part(key)).distinct().collect()]
         if parts or name not in self.tables:
@@ -158,6 +197,31 @@ class Draft:
         updates.unpersist()
         return parts
 
+    def amend(self, updates: DataFrame, keys: list[str], combine: Callable[[DataFrame, DataFrame], DataFrame],
+              name: str = "rows") -> None:
+        """Replace the rows with the updates' keys by ``combine(those rows, updates)``, without rewriting the table.
+
+        For updates that are few against the table but spread over all of its parts. Changed rows go to one
+        folder beside the parts, and readers see them in place of the old ones. Once they are a tenth of
+        the table, it is written anew. A table is dealt to parts by the first key; ``updates`` should be
+        ``staged``, so that the table is not shuffled to find their rows.
+        """
+        target, stored = self.target, self.tables[name]
+        names = StructType.fromJson(stored["schema"]).names
+        touched = updates.select(*keys).distinct()
+        found = combine(matched(self.table(name), touched, keys), updates).withColumn(target.REMOVED, F.lit(False))
+        same = [F.col(f"touched.`{k}`").eqNullSafe(F.col(f"found.`{k}`")) for k in keys]
+        rows = touched.alias("touched").join(found.alias("found"), same, "left").select(
+            *[F.col(f"{'touched' if c in keys else 'found'}.`{c}`") for c in names],
+            F.coalesce(f"found.{target.REMOVED}", F.lit(True)).alias(target.REMOVED))
+        if "changes" in stored:
+            rows = rows.unionByName(matched(self._changes(name), touched, keys, "left_anti"))
+        folder = f"rows/{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{target.root}/{folder}")
+        self.tables[name] = {"schema": stored["schema"], "folders": stored["folders"], "changes": folder, "keys": keys}
+        if target.size([folder]) > target.CHANGED_SHARE * target.size(stored["folders"].values()):
+            self.replace(self.table(name), keys[0], name)
+
     def commit(self) -> None:
         """Make this the newest version."""
         names = self.target.listed(self.target.root, "v=")

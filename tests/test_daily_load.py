@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shoplake.operators import metrics
-from shoplake.operators.daily_load import load, loaded_warehouse
+from shoplake.operators.daily_load import load, loaded_warehouse, summed
 from shoplake.operators.rules import limit_to_loaded
 from shoplake.plans import daily_load, listings, reference_sql, retirement
 from shoplake.sinks.tables import TableVersions
@@ -96,3 +96,27 @@ def test_small_updates_leave_other_parts_alone(spark, scratch):
     assert {p for p in old if old[p] != new[p]} == {str(parts[0])}
     assert tables.current().count() == 1000 and tables.current().where("n = -1").count() == 1
     assert tables.draft("job").table().where("n = -1").count() == 0  # a repeated job starts before its own version
+
+
+def test_few_changed_rows_are_stored_beside_the_table(spark, scratch):
+    tables = TableVersions(spark, scratch, parts=4)
+    first = tables.draft()
+    first.replace(spark.range(50_000).selectExpr("id", "id AS lines").unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) id, 1L lines")), "id")
+    first.commit()
+
+    def amended(rows):
+        draft = tables.draft()
+        draft.amend(spark.createDataFrame(rows, "id bigint, lines bigint"), ["id"], summed)
+        draft.commit()
+        return draft
+
+    amended([(5, 1), (6, -6), (None, 1)])
+    draft = amended([(5, 1), (7, -7), (60_000, 3)])
+    assert draft.tables["rows"]["folders"] == first.tables["rows"]["folders"]
+    rows = {r.id: r.lines for r in tables.current().where("id IS NULL OR id BETWEEN 4 AND 8 OR id > 49999").collect()}
+    assert rows == {None: 2, 4: 4, 5: 7, 8: 8, 60_000: 3} and tables.current().count() == 50_000
+    # Many changes are taken into the parts, and so are those that a merge finds.
+    draft.merge(spark.createDataFrame([(5, 1)], "id bigint, lines bigint"), "id", summed)
+    assert "changes" not in draft.tables["rows"] and draft.table().where("id = 5").head().lines == 8
+    draft.amend(spark.range(30_000).selectExpr("id", "1L AS lines"), ["id"], summed)
+    assert "changes" not in draft.tables["rows"] and draft.table().where("id = 5").head().lines == 9
