@@ -9,8 +9,10 @@ from shoplake.functions.dates import as_date, date_literal, day_of, months_back
 from shoplake.operators import metrics
 from shoplake.operators.metrics import DEFAULT_STATUSES
 from shoplake.operators.versions import latest_version
+from shoplake.sinks.tables import staged
 from shoplake.sources.tables import Warehouse
 
+PAIRS_A_TASK = 500_000
 FORECAST_MONTHS = 3
 HISTORY_MONTHS = 12
 
@@ -60,20 +62,27 @@ def stock_value(wh: Warehouse, as_of) -> DataFrame:
 
 
 def bought_together(wh: Warehouse) -> DataFrame:
-    """For each SKU and each other SKU in its orders: the number and share of orders with both."""
-    baskets = (metrics.sold_lines(wh, DEFAULT_STATUSES)
-               .where(F.col("article_number").isNotNull() & F.col("created_date").isNotNull())
-               .select("customer_order_id", "article_number").distinct())
-    other = baskets.withColumnRenamed("article_number", "other_article_number")
-    # Each pair is counted in one direction and then given in both.
-    pairs = (baskets.join(other, "customer_order_id").where("article_number < other_article_number")
-             .groupBy("article_number", "other_article_number").agg(F.count("*").alias("orders_together")))
-    mirrored = pairs.select(F.col("other_article_number").alias("article_number"),
-                            F.col("article_number").alias("other_article_number"), "orders_together")
-    orders = baskets.groupBy("article_number").agg(F.count("*").alias("orders"))
-    return pairs.unionByName(mirrored).join(orders, "article_number").select(
-        "article_number", "other_article_number", "orders_together", "orders",
-        (F.col("orders_together") / F.col("orders")).alias("share"))
+    """For each SKU and each other SKU in its orders: the number and share of orders with both.
+
+    Orders hold many more pairs than lines, so the pairs are counted first and then dealt to as many
+    tasks as they need, whatever the size of the logs.
+    """
+    baskets = staged(metrics.sold_lines(wh, DEFAULT_STATUSES)
+                     .where(F.col("article_number").isNotNull() & F.col("created_date").isNotNull())
+                     .groupBy("customer_order_id").agg(F.array_sort(F.collect_set("article_number")).alias("skus")), "baskets")
+    size = F.size("skus").cast("long")
+    tasks = (baskets.agg(F.sum(size * (size - 1))).head()[0] or 0) // (2 * PAIRS_A_TASK) + 1
+    # Each pair is counted in one direction, in text order, and then given in both.
+    pairs = (baskets.repartition(tasks).select("skus", F.posexplode("skus").alias("at", "first"))
+             .select("first", F.explode(F.slice("skus", F.col("at") + 2, F.size("skus"))).alias("second"))
+             .repartition(tasks, "first", "second").groupBy("first", "second").agg(F.count("*").alias("orders_together")))
+    both = F.explode(F.array(F.struct(F.col("first").alias("article_number"), F.col("second").alias("other_article_number")),
+                             F.struct(F.col("second").alias("article_number"), F.col("first").alias("other_article_number"))))
+    orders = baskets.select(F.explode("skus").alias("article_number")).groupBy("article_number").agg(F.count("*").alias("orders"))
+    return (pairs.select(both.alias("pair"), "orders_together").select("pair.*", "orders_together")
+            .repartition(tasks, "article_number").join(orders, "article_number").select(
+                "article_number", "other_article_number", "orders_together", "orders",
+                (F.col("orders_together") / F.col("orders")).alias("share")))
 
 
 def sales_forecast(wh: Warehouse, first_month) -> DataFrame:

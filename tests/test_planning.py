@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators import planning as operators
 from shoplake.operators import rules as R
 from shoplake.operators import versions
 from shoplake.plans import planning, reference_sql, sales, state
@@ -59,3 +60,16 @@ def test_backtest_retires_what_the_rules_retired_then(spark, sf001):
     rows = found.collect()
     assert {(r.id, r.article_number) for r in rows} == expected and len(rows) == len(expected) > 0
     assert all(r.later_quantity is not None and r.later_grossprofit is not None for r in rows)
+
+
+def test_pairs_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(operators, "PAIRS_A_TASK", 100)
+    when = dt.datetime(2021, 5, 1)
+    orders = spark.range(40).select("id", F.lit("PAID").alias("order_status"), F.lit(when).alias("created_date"),
+                                    F.lit(when).alias("modified_date"), F.lit(when.date()).alias("dt"))
+    lines = spark.range(400).select("id", (F.col("id") % 40).alias("customer_order_id"), F.concat(F.lit("S"), F.expr("id DIV 40")).alias("article_number"),
+                                    F.lit(when).alias("modified_date"), F.lit(when.date()).alias("dt"))
+    found = operators.bought_together(Warehouse(spark, frames={"customer_order_log": orders, "order_item_log": lines}))
+    assert found.rdd.getNumPartitions() == 40 * 45 // 100 + 1  # more than the session's shuffle partitions
+    rows = found.collect()
+    assert len(rows) == 90 and {(r.orders_together, r.orders, r.share) for r in rows} == {(40, 40, 1.0)}
