@@ -22,15 +22,22 @@ def encode(values: np.ndarray) -> np.ndarray:
     n = len(values)
     if not n:
         return np.empty(0, np.uint64)
-    bits = np.frexp(values.astype(np.float64))[1]
+    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+    widest = bits.max()
     choice = np.full(n, ESCAPE, np.uint8)
     for selector in reversed(range(len(LAYOUTS))):
         count, width = LAYOUTS[selector]
+        if widest <= width:
+            choice[:] = selector
+            continue
         over = bits > width
         wide = np.zeros(n + count, np.int32)
         np.cumsum(over, out=wide[1:n + 1], dtype=np.int32)
         wide[n + 1:] = wide[n]
-        choice[wide[count:n + count] == wide[:n]] = selector
+        fits = wide[count:n + count] == wide[:n]
+        if not fits.any():  # then no longer run of smaller values fits either
+            break
+        choice[fits] = selector
     step = np.array([c for c, _ in LAYOUTS] + [1, 1])[choice].tolist()
     starts, at = [], 0
     while at < n:

@@ -30,6 +30,9 @@ CACHED_WORDS = 250_000
 CACHED_LENGTH = 24
 # Letters followed by ASCII marks; an apostrophe may start a token of its own kind.
 WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+# Byte-level models write each byte as a letter: itself if it is printable, else the next one from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(sorted(set(range(0x100)) - PRINTABLE))}
 BLOCKS = "part int, block int, before long, doc_ids array<long>, lengths array<long>, words binary"
 
 
@@ -47,29 +50,37 @@ class WordEncoder:
     Fits byte-level tokenizers that drop white space before splitting, so that no token reaches
     over a space or a line feed, that part letters from marks, and that lower-case texts; then the
     ids of a text are those of its parts, one after another. Words of letters that are already in
-    the tokenizer's normal form skip its normalisation and splitting.
+    the tokenizer's normal form skip its normalisation and splitting and go to its model as they are.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.of_words = Tokenizer(self.tokenizer.model)  # the same vocabulary in memory, no normalizer
-        self.of_words.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
+    def _word_ids(self, word: str) -> bytes:
+        """The ids of a plain word."""
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
     def _learn(self, parts: set[str]) -> set[str]:
         """Encode new parts; one that is a word and marks is put together from the two. Returns all it learned."""
-        joined = [m for m in map(WORD_AND_MARKS.fullmatch, parts) if m and is_plain(m[1])]
-        single = parts.difference(m[0] for m in joined)
-        single.update(piece for m in joined for piece in m.groups() if piece not in self.known)
-        plain = set(filter(is_plain, single))
-        for tokenizer, some in ((self.of_words, list(plain)), (self.tokenizer, list(single - plain))):
-            for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = array("I", found.ids).tobytes()
+        plain = set(filter(is_plain, parts))
+        other = parts - plain
+        joined = [m for m in map(WORD_AND_MARKS.fullmatch, other) if m and is_plain(m[1])]
+        other.difference_update([m[0] for m in joined])
+        plain.update([m[1] for m in joined if m[1] not in self.known])
+        other.update([m[2] for m in joined if m[2] not in self.known])
+        for word in plain:
+            self.known[word] = self._word_ids(word)
+        some = list(other)
+        for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+            self.known[part] = array("I", found.ids).tobytes()
         for m in joined:
             self.known[m[0]] = self.known[m[1]] + self.known[m[2]]
-        return single | parts
+        return plain | other | parts
 
     def encode(self, text: str | None) -> np.ndarray:
         text = (text or "").replace("\n", " ")

@@ -74,6 +74,13 @@ def test_full_encoder_still_encodes(monkeypatch):
     assert len(encoder.known) <= 3 + 8
 
 
+def test_words_go_to_the_model_in_its_own_letters():
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = [w for w in (chr(c) + "a" + chr(c) for c in (*range(0x61, 0x3100), *range(0x10000, 0x12000, 7))) if tokens.is_plain(w)]
+    found = encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    assert len(words) > 1000 and all(encoder._word_ids(w) == np.array(e.ids, np.uint32).tobytes() for w, e in zip(words, found))
+
+
 def test_pipeline_on_small_and_on_empty_tables(spark, scratch):
     text = "The quick brown fox jumps over the lazy dog and runs through the green forest at night. "
     rows = [(k, text + " ".join(f"word{chr(97 + k)}{chr(97 + j)}" for j in range(40)), "en", f"s{k % 2}", 1) for k in range(8)]
