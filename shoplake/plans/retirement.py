retirement_append_dedup: evaluate the rules once for all appends

Symptom: The job worked out the same candidates from the change logs again for every append.
Evidence: Over 0.1 GB, two appends read 16,789,692 rows, wrote 743 MB and read 889 MB of shuffle, and took 1054 task seconds a GB.
Fix: The day's candidates are stored once, and each append takes them from there; skipping stored pairs is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2085 -> 1032 s, shuffle 8.56 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.73 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7553 -> 4328 s, shuffle 52.49 -> 26.24 GB, spill 0.31 -> 0.16 GB, read 20.67 -> 10.39 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1799 -> 990 s, shuffle 8.06 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.74 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -13,7 +13,7 @@ from shoplake.operators import rules as R
 from shoplake.operators.daily_load import loaded_warehouse
 from shoplake.operators.metrics import DEFAULT_AS_OF
 from shoplake.session import job_folder, shared_folder, warehouse_folder
-from shoplake.sinks.tables import TableVersions, append_new_keys, replace_partition, read_or_none
+from shoplake.sinks.tables import TableVersions, append_new_keys, replace_partition, read_or_none, staged
 from shoplake.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,12 +107,14 @@ def daily_rule_batch(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF, a
 def retirement_append_dedup(spark: SparkSession, root: str, changed_on=DEFAULT_AS_OF,
                             as_of=DEFAULT_AS_OF, results: str | None = None, runs: int = 2,
                             materialize: bool = False) -> DataFrame:
-    """Append a run's candidates twice to a results table, skipping pairs already stored."""
+    """Append a run's candidates twice to a results table, skipping pairs already stored.
+
+    The candidates are stored once, so that a repeated append does not work them out from the logs again.
+    """
     target = results or job_folder(spark, "retirements")
     stored = None
-    wh = Warehouse(spark, root, materialize=materialize)
+    rows = staged(rule_batch(Warehouse(spark, root, materialize=materialize), changed_on, as_of), "candidates")
     for _ in range(runs):
-        rows = rule_batch(wh, changed_on, as_of)
         stored = append_new_keys(rows, target, ["id", "article_number"])
     return stored
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.bands import ratio_in_band
 from shoplake.functions.dates import months_back
 from shoplake.operators import metrics, rules as R
+from shoplake.sinks.tables import append_new_keys
 from shoplake.sources.tables import Warehouse
 
 D = decimal.Decimal
@@ -189,6 +190,28 @@ def test_daily_batch_appends_and_matches_sql(spark, sf001, scratch):
     assert_same(again, reference_sql("daily_rule_batch"), sf001)
 
 
+def test_repeated_appends_share_one_evaluation_of_the_rules(spark, sf001, scratch, monkeypatch):
+    from shoplake.plans import retirement
+    appended = []
+
+    def append(rows, target, key):
+        appended.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return append_new_keys(rows, target, key)
+
+    monkeypatch.setattr(retirement, "append_new_keys", append)
+    once = retirement.retirement_append_dedup(spark, sf001, results=f"{scratch}/once", runs=1).collect()
+    thrice = retirement.retirement_append_dedup(spark, sf001, results=f"{scratch}/thrice", runs=3).collect()
+    assert once and sorted(once) == sorted(thrice)
+    assert len(appended) == 4 and not any("order_status" in plan or "Join" in plan for plan in appended)
+
+
+def test_append_without_changed_rules_keeps_what_is_stored(spark, sf001, scratch):
+    from shoplake.plans import retirement
+    spark.createDataFrame([("1", "a"), ("1", None)], R.RESULT_SCHEMA).write.parquet(f"{scratch}/kept")
+    kept = retirement.retirement_append_dedup(spark, sf001, changed_on=dt.date(1990, 1, 1), results=f"{scratch}/kept")
+    assert {tuple(r) for r in kept.collect()} == {("1", "a"), ("1", None)}
+
+
 def test_backfill_day_equals_batch_on_data_loaded_by_then(spark, sf001, scratch):
     from shoplake.plans import retirement
     days = retirement.retirement_backfill(spark, sf001, start=dt.date(2021, 8, 31), target=f"{scratch}/bf")
