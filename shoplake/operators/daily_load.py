warehouse_day_load: read logs and stored tables fewer times per night

Symptom: Every night of a range scanned both change logs in full, and the stored orders and lines five times each, for a few changed rows.
Evidence: Over the sf0.1 logs, eight loads read 10,068,925 rows and took 4303 task seconds a GB; 22 MB of shuffle.
Fix: A range of several nights reads each log once and keeps its new rows by load day. A load looks up the old orders and lines that new rows touch once, and counts from those.
Effect: at 1 GB of input CPU 1998 -> 1447 s, shuffle 2.38 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 18.05 -> 7.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 7347 -> 4399 s, shuffle 14.49 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 114.43 -> 52.13 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 2006 -> 1387 s, shuffle 2.22 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 17.53 -> 7.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -16,6 +16,7 @@ Stored tables, all in one version that appears at once:
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import as_date, day_of, ts_literal
 from shoplake.operators.metrics import count_in_windows
 from shoplake.operators.versions import newest
-from shoplake.sinks.tables import Draft, TableVersions, matched, staged
+from shoplake.sinks.tables import TableVersions, matched, staged
 from shoplake.sources.tables import Warehouse
 
 LOADED = "loaded_until"
+COUNTED = ["article_number", "listing_id", "customer_order_id"]
 
 
 def summed(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -36,23 +38,21 @@ def summed(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("lines").alias("lines")).where("lines > 0")
 
 
-def redated_orders(before: Draft, after: Draft, orders: DataFrame) -> DataFrame:
-    """Orders whose order time became known or changed with new versions of some orders."""
-    known = matched(before.table("orders"), orders, ["id"]).select("id", F.col("created_date").alias("was"))
-    return (matched(after.table("orders"), orders, ["id"]).join(known, "id", "left")
+def redated_orders(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Orders whose order time became known or changed, given the old and new versions of some orders."""
+    known = old.select("id", F.col("created_date").alias("was"))
+    return (new.join(known, "id", "left")
             .where(~F.col("created_date").eqNullSafe(F.col("was"))).select(F.col("id").alias("customer_order_id")))
 
 
-def recounted_lines(state: Draft, lines: DataFrame, redated: DataFrame) -> DataFrame:
-    """The lines that may count differently: those with new versions and those of redated orders."""
-    table = state.table("lines")
-    return (matched(table, lines, ["id"]).unionByName(matched(table, redated, ["customer_order_id"]))
-            .dropDuplicates(["id"]).select("article_number", "listing_id", "customer_order_id"))
+def recounted_lines(table: DataFrame, lines: DataFrame, redated: DataFrame) -> DataFrame:
+    """Lines that stay as they are but may count differently: those of redated orders without a new version."""
+    return matched(matched(table, redated, ["customer_order_id"]), lines, ["id"], "left_anti").select(*COUNTED)
 
 
-def line_counts(state: Draft, lines: DataFrame, sign: int = 1) -> DataFrame:
+def line_counts(orders: DataFrame, lines: DataFrame, sign: int = 1) -> DataFrame:
     """Dated lines per SKU, listing and order, times ``sign``."""
-    orders = state.table("orders").where("created_date IS NOT NULL").select(F.col("id").alias("customer_order_id"), "created_date")
+    orders = orders.where("created_date IS NOT NULL").select(F.col("id").alias("customer_order_id"), "created_date")
     return (lines.join(orders, "customer_order_id")
             .groupBy("article_number", "listing_id", "customer_order_id", "created_date")
             .agg((F.count("*") * sign).alias("lines")))
@@ -73,16 +73,22 @@ def load(tables: TableVersions, orders: DataFrame, lines: DataFrame, until) -> N
     if first:
         after.replace(newest(None, orders), "id", "orders")
         after.replace(newest(None, lines), "id", "lines")
-        changes = line_counts(after, after.table("lines"))
+        changes = line_counts(after.table("orders"), after.table("lines"))
     else:
         orders, lines = staged(orders, "new-orders"), staged(lines, "new-lines")
-        after.amend(orders, ["id"], newest, "orders")
-        after.amend(lines, ["id"], newest, "lines")
-        redated = staged(redated_orders(before, after, orders), "redated")
-        recounted = staged(recounted_lines(before, lines, redated).withColumn("now", F.lit(False)).unionByName(
-            recounted_lines(after, lines, redated).withColumn("now", F.lit(True))), "recounted")
-        changes = summed_changes(line_counts(before, recounted.where("NOT now"), -1)
-                                 .unionByName(line_counts(after, recounted.where("now"))))
+        # The large tables are read for the few rows that the new ones touch; the steps after that work on those.
+        old_lines = staged(matched(before.table("lines"), lines, ["id"]), "old-lines")
+        touched = reduce(DataFrame.union, [orders.select("id"), lines.select("customer_order_id"), old_lines.select("customer_order_id")])
+        known_orders = staged(matched(before.table("orders"), touched, ["id"]), "known-orders")
+        old_orders = matched(known_orders, orders, ["id"])
+        new_orders, new_lines = newest(old_orders, orders), newest(old_lines, lines)
+        after.amend(orders, ["id"], lambda *_: new_orders, "orders")
+        after.amend(lines, ["id"], lambda *_: new_lines, "lines")
+        redated = staged(redated_orders(old_orders, new_orders), "redated")
+        recounted = staged(recounted_lines(before.table("lines"), lines, redated), "recounted")
+        orders_now = matched(known_orders, orders, ["id"], "left_anti").unionByName(new_orders)
+        changes = summed_changes(line_counts(known_orders, old_lines.select(*COUNTED).unionByName(recounted), -1)
+                                 .unionByName(line_counts(orders_now, new_lines.select(*COUNTED).unionByName(recounted))))
     changes = staged(changes, "changes")
 
     by_day = summed_changes(changes.where("article_number IS NOT NULL").withColumn("order_day", day_of("created_date"))

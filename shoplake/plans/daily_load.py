@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import as_date, date_literal
 from shoplake.operators.daily_load import LOADED, load
 from shoplake.session import job_folder
-from shoplake.sinks.tables import TableVersions
+from shoplake.sinks.tables import TableVersions, staged
 from shoplake.sources.tables import Warehouse
 
 
@@ -28,6 +28,9 @@ def warehouse_day_load(spark: SparkSession, root: str, first=_dt.date(2021, 8, 2
     start, end = as_date(first), as_date(last)
     if LOADED not in tables.draft().notes:
         load(tables, *[log.where(F.col("dt") < date_literal(start)) for log in logs], start - _dt.timedelta(days=1))
+    if start + _dt.timedelta(days=days_per_run) <= end:
+        # Several runs: the logs are read once for all of them.
+        logs = [staged(log.where(F.col("dt").between(date_literal(start), date_literal(end))), "new-days", by="dt") for log in logs]
     while start <= end:
         until = min(start + _dt.timedelta(days=days_per_run - 1), end)
         load(tables, *[log.where(F.col("dt").between(date_literal(start), date_literal(until))) for log in logs], until)

@@ -56,14 +56,19 @@ def append_new_keys(df: DataFrame, path: str, key: list[str]) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write some rows to a new shared folder and read them back.
 
     Spark then knows their size, and joins a few of them to a large table without shuffling that table.
+    With ``by``, a column of few values, a filter on it reads only the rows that it keeps.
     """
     path = job_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = df.sparkSession.read.schema(df.schema)
+    if by is None:
+        df.write.parquet(path)
+        return rows.parquet(path)
+    df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    return rows.parquet(path).select(*df.columns)
 
 
 def matched(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:

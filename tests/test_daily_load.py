@@ -4,11 +4,12 @@ import datetime as dt
 
 import pytest
 
+from shoplake.operators import daily_load as operators
 from shoplake.operators import metrics
 from shoplake.operators.daily_load import load, loaded_warehouse, summed
 from shoplake.operators.rules import limit_to_loaded
 from shoplake.plans import daily_load, listings, reference_sql, retirement
-from shoplake.sinks.tables import TableVersions
+from shoplake.sinks.tables import TableVersions, staged
 from shoplake.sources.tables import Warehouse
 from tests.oracle import assert_same
 
@@ -80,6 +81,37 @@ def test_corrections_late_rows_and_reruns(spark, scratch):
     # An order's time changes, another's is withdrawn, and a SKU is left without dated lines.
     assert run(13, [(3, t[8], t[12]), (2, None, t[12])], []) == {"A": 9, "C": 9}
     assert run(14, [], []) == {"A": 9, "C": 9}
+    # Rows without an id count as versions of one order or line, and repeated rows count once.
+    assert run(15, [(None, t[3], t[14]), *[(4, t[13], t[14])] * 2], [(None, 4, "D", "N", t[14]), *[(13, 4, None, "N", t[14])] * 2, (14, None, "E", "N", t[14])]) == {"A": 9, "C": 9, "D": 14}
+    assert run(16, [(None, t[4], t[15]), (4, t[12], t[15])], [(None, 4, "E", None, t[15])]) == {"A": 9, "C": 9, "E": 13}
+
+
+def test_a_load_reads_the_large_tables_only_for_touched_rows(spark, scratch, monkeypatch):
+    tables, day = TableVersions(spark, scratch, parts=2), dt.datetime(2021, 8, 10)
+    read = {}
+
+    def watched(rows, name):
+        read[name] = {f.split("/rows/")[1].split("-")[0] for f in rows.inputFiles() if "/rows/" in f}
+        return staged(rows, name)
+
+    monkeypatch.setattr(operators, "staged", watched)
+    for n in (1, 2):
+        load(tables, spark.createDataFrame([(n, "PAID", day, day, day.date())], ORDERS),
+             spark.createDataFrame([(n, n, "A", "L", day, day.date())], LINES), dt.date(2021, 8, 10 + n))
+    assert sorted(sum(([*tables] for tables in read.values()), [])) == ["lines", "lines", "orders"]
+    assert read["changes"] == set()
+
+
+def test_a_range_of_days_reads_the_logs_once(spark, sf001, scratch, monkeypatch):
+    runs = []
+    monkeypatch.setattr(daily_load, "load", lambda tables, *args: runs.append(args))
+    daily_load.warehouse_day_load(spark, sf001, dt.date(2021, 8, 30), dt.date(2021, 9, 1), folder=scratch)
+    assert len(runs) == 4
+    for orders, lines, until in runs[1:]:
+        for rows, name in ((orders, "customer_order_log"), (lines, "order_item_log")):
+            log = Warehouse(spark, sf001).table(name)
+            assert not any(name in f for f in rows.inputFiles()) and rows.columns == log.columns
+            same(rows, log.where(log.dt == until))
 
 
 def test_small_updates_leave_other_parts_alone(spark, scratch):
