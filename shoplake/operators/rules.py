@@ -221,11 +221,12 @@ def metric_ratios(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame | None:
     return reduce(DataFrame.unionByName, frames) if frames else None
 
 
-def run_rules(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame:
+def run_rules(ctx: RuleContext, rules: Sequence[Rule], ratios: DataFrame | None = None) -> DataFrame:
     """The distinct ``id, article_number`` rows of all rules; empty when no rule is given.
 
     A SKU must pass every band of a rule, have its item status and be in the snapshot; then its
-    age and last order day decide.
+    age and last order day decide. A plan that also uses the rules' ``metric_ratios`` elsewhere passes
+    them as ``ratios``, so that Spark can work them out once.
     """
     spark, rules = ctx.wh.spark, [r for r in rules if r.kind != "unknown"]
     if not rules:
@@ -235,7 +236,8 @@ def run_rules(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame:
     passed = []
     if bands:
         tests = spark.createDataFrame(bands, f"rule int, metric string, statuses string, months int, band {BAND_TYPE}")
-        passed.append(metric_ratios(ctx, rules).join(tests, ["metric", "statuses", "months"])
+        ratios = metric_ratios(ctx, rules) if ratios is None else ratios
+        passed.append(ratios.join(tests, ["metric", "statuses", "months"])
                       .where(in_column_band(F.col("numerator"), F.col("denominator"), F.col("band")))
                       .select("rule", "article_number"))
     statuses = [(k, rule.item_status) for k, rule in enumerate(rules) if rule.item_status is not None]
@@ -260,32 +262,33 @@ def run_rules(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame:
 
 
 def rule_metrics(ctx: RuleContext, rules: Sequence[Rule]) -> DataFrame:
-    """Per rule and snapshot SKU: the metric values the rule tests (else null) and whether it is retired."""
-    terms = F.explode(F.array(*[F.struct(
-        F.lit(r.id).alias("id"), F.lit(r.kind).alias("kind"), F.lit(M.statuses_key(r.order_statuses)).alias("statuses"),
-        F.lit(r.window_months).cast("int").alias("months"), F.lit(r.profit_months).cast("int").alias("profit_months"))
-        for r in rules]))
-    rows = ctx.snapshot_skus().select("article_number", terms.alias("rule")).select("article_number", "rule.*")
-    kind = F.col("kind")
-    sales = wanted(rules, "monthly_sales", "total_profit")
-    late, margins = wanted(rules, "unit_profit"), wanted(rules, "net_margin")
-    values = {name: F.lit(None).cast(kind_of) for name, kind_of in METRIC_TYPES.items()}
-    if sales:
-        rows = rows.join(M.window_sales(ctx.wh, ctx.as_of, sales), M.KEY, "left")
-        values["monthly_sales"] = F.when(kind == "slow_sellers", F.col("quantity").cast("double") / F.col("months"))
-        values["total_profit"] = F.when(kind == "status_profit", F.col("total_profit"))
-    if late:
-        ratio = F.try_divide(F.col("gross_profit").cast("double"), F.col("quantity")).alias("unit_profit")
-        profit = M.late_profit(ctx.wh, late).select("statuses", F.col("months").alias("profit_months"), "article_number", ratio)
-        rows = rows.join(profit, ["statuses", "profit_months", "article_number"], "left")
-        values["unit_profit"] = F.when(kind.isin("slow_sellers", "dormant"), F.col("unit_profit"))
-    if margins:
-        rows = rows.join(M.window_margins(ctx.wh, ctx.as_of, margins), M.KEY, "left")
-        values["net_margin"] = F.when(kind == "net_margin", F.col("net_margin"))
-    rows = rows.join(ctx.last_order(), "article_number", "left")
-    values["order_date_last"] = F.when(kind.isin("dormant", "net_margin", "status_dormant"), F.col("order_date_last"))
-    hits = run_rules(ctx, rules).withColumn("hit", F.lit(True))
-    return rows.join(hits, ["id", "article_number"], "left").select(
+    """Per rule and snapshot SKU: the metric values the rule tests (else null) and whether it is retired.
+
+    The values are gathered to one row per rule and SKU first, so the many pairs of a rule and a
+    SKU are shuffled once and not for each metric.
+    """
+    spark, pair = ctx.wh.spark, ["rule", "article_number"]
+    terms = F.explode(F.array(*[F.struct(F.lit(k).alias("rule"), F.lit(r.id).alias("id"), F.lit(r.kind).alias("kind"))
+                                for k, r in enumerate(rules)]))
+    rows = (ctx.snapshot_skus().join(ctx.last_order(), "article_number", "left")
+            .select("article_number", "order_date_last", terms.alias("terms")).select("article_number", "order_date_last", "terms.*"))
+    values = {name: F.lit(None) for name in METRIC_TYPES}
+    values["order_date_last"] = F.when(F.col("kind").isin("dormant", "net_margin", "status_dormant"), F.col("order_date_last"))
+    tests = [(k, metric, M.statuses_key(rule.order_statuses), months)
+             for k, rule in enumerate(rules) for metric, months, _ in tests_of(rule)]
+    ratios = metric_ratios(ctx, rules)
+    if ratios is not None:
+        top, units = F.col("numerator"), F.col("denominator").cast("double")
+        found = {"monthly_sales": top.cast("double") / units, "unit_profit": F.try_divide(top.cast("double"), units),
+                 "net_margin": top, "total_profit": top}
+        tested = ratios.join(spark.createDataFrame(tests, "rule int, metric string, statuses string, months int"),
+                             ["metric", "statuses", "months"])
+        rows = rows.join(tested.groupBy(*pair).agg(*[F.max(F.when(F.col("metric") == name, value)).alias(name)
+                                                     for name, value in found.items()]), pair, "left")
+        values |= {name: F.col(name) for name in found}
+    ids = spark.createDataFrame([(k, r.id) for k, r in enumerate(rules)], "rule int, id string")
+    hits = run_rules(ctx, rules, ratios).join(ids, "id").select(*pair, F.lit(True).alias("hit"))
+    return rows.join(hits, pair, "left").select(
         "id", "article_number", *[values[name].cast(kind_of).alias(name) for name, kind_of in METRIC_TYPES.items()],
         F.coalesce("hit", F.lit(False)).alias("retired"))
 

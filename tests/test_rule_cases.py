@@ -1,5 +1,6 @@
 """Hand-built cases for the rule metrics and rule kinds (all rows are made up for the tests)."""
 
+import dataclasses
 import datetime as dt
 import decimal
 
@@ -181,6 +182,31 @@ def test_rule_jobs_match_sql(spark, data_root, folder, name):
     assert_same(getattr(retirement, name)(spark, root), reference_sql(name), root)
 
 
+def test_rule_metrics_plan_each_metric_once(spark, sf0001, monkeypatch):
+    from shoplake.plans import retirement
+    planned = []
+    for name in ("window_sales", "late_profit", "window_margins"):
+        build = getattr(R.M, name)
+        monkeypatch.setattr(R.M, name, lambda *args, name=name, build=build: planned.append(name) or build(*args))
+    retirement.rule_sku_metrics(spark, sf0001)
+    assert sorted(planned) == ["late_profit", "window_margins", "window_sales"]
+
+
+def test_rule_metrics_of_rules_that_share_or_lack_an_id(spark, sf0001):
+    wh = Warehouse(spark, sf0001)
+    sku = wh.table("sku_info_daily").where(F.col("dt") == AS_OF)
+    wh = wh.with_frames(sku_info_daily=sku.unionByName(sku.limit(1).withColumn("article_number", F.lit(None).cast("string"))))
+    ctx, kinds = R.RuleContext(wh, AS_OF), {r.kind: r for r in R.valid_rules(wh.table("sku_rule"))}
+    rules = [dataclasses.replace(kinds[kind], id=i) for kind, i in
+             (("slow_sellers", "1"), ("net_margin", "1"), ("status_dormant", "1"), ("status_dormant", None))]
+    rows = R.rule_metrics(ctx, rules).collect()
+    hits = {tuple(r) for r in R.run_rules(ctx, rules).collect() if r.id is not None}
+    assert hits and all(r.retired == ((r.id, r.article_number) in hits) for r in rows)
+    alone = [r for rule in rules for r in R.rule_metrics(ctx, [rule]).collect()]
+    assert sorted(map(str, (r[:-1] for r in rows))) == sorted(map(str, (r[:-1] for r in alone)))
+    assert sum(r.article_number is None for r in rows) == len(rules)
+
+
 def test_daily_batch_appends_and_matches_sql(spark, sf001, scratch):
     from shoplake.plans import reference_sql, retirement
     from tests.oracle import assert_same
